@@ -85,29 +85,27 @@ def profile_title(author: Column | str, h_index: Column | str) -> Column:
     ).otherwise(F.concat(swapped, F.lit(": H-index = "), h.cast("string")))
 
 
-def _nfc_casefold_squash(s: pd.Series) -> pd.Series:
-    def one(v):
-        if v is None:
-            return None
-        folded = unicodedata.normalize("NFC", v).casefold()
-        return " ".join(folded.split())
+def _normaliser(casefold: bool, squash: bool):
+    """A Series-to-Series name normaliser, built as a closure so Spark ships it
+    to Python workers by value."""
 
-    return s.map(one)
+    def normalise(s: pd.Series) -> pd.Series:
+        def one(v):
+            if v is None:
+                return None
+            text = unicodedata.normalize("NFC", v)
+            text = text.casefold() if casefold else text.lower()
+            return " ".join(text.split()) if squash else text.strip()
 
+        return s.map(one)
 
-def _nfc_lower_trim(s: pd.Series) -> pd.Series:
-    def one(v):
-        if v is None:
-            return None
-        return unicodedata.normalize("NFC", v).lower().strip()
-
-    return s.map(one)
+    return normalise
 
 
 # Spark has no Unicode normalisation; these two small Arrow-batched helpers
 # give the normal forms name matching needs.
-name_key = F.pandas_udf(_nfc_casefold_squash, T.StringType())
+name_key = F.pandas_udf(_normaliser(casefold=True, squash=True), T.StringType())
 name_key.__doc__ = "NFC, full case folding, trimmed, inner white space runs squashed to one space."
 
-spelling_key = F.pandas_udf(_nfc_lower_trim, T.StringType())
+spelling_key = F.pandas_udf(_normaliser(casefold=False, squash=False), T.StringType())
 spelling_key.__doc__ = "NFC, lower case, trimmed."

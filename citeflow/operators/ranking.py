@@ -47,6 +47,33 @@ def rank_within(
     )
 
 
+def max_before(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order: Sequence[Column],
+    value_col: str,
+    out_col: str,
+) -> DataFrame:
+    """Add `out_col`: the largest `value_col` among earlier rows of the group.
+
+    Null for the first row of a group.  Balanced like `rank_within`: each
+    slice scans its own rows, and the maxima of earlier slices of the same
+    group come from a small per-slice table.
+    """
+    group = [F.col(c) for c in group_cols]
+    sliced = durable(df.orderBy(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    inside = Window.partitionBy(*group_cols, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_local", F.max(value_col).over(inside))
+    per_slice = sliced.groupBy(*group_cols, "_slice").agg(F.max(value_col).alias("_m"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(*group_cols, "_slice", F.max("_m").over(earlier).alias("_prior"))
+    return (
+        local.join(offsets, [*group_cols, "_slice"])
+        .withColumn(out_col, F.greatest("_local", "_prior"))
+        .drop("_slice", "_local", "_prior")
+    )
+
+
 def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first `n` rows in `order`, numbered 1..n.
 

@@ -107,7 +107,7 @@ SELECT recid, list_filter([
   CASE WHEN "references" IS NULL THEN 'references' END, CASE WHEN citations IS NULL THEN 'citations' END,
   CASE WHEN creation_date IS NULL THEN 'creation_date' END, CASE WHEN abstract IS NULL THEN 'abstract' END,
   CASE WHEN free_keywords IS NULL THEN 'free_keywords' END,
-  CASE WHEN standardized_keywords IS NULL THEN 'standardized_keywords' END], x -> x IS NOT NULL) AS null_fields
+  CASE WHEN standardized_keywords IS NULL THEN 'standardized_keywords' END], lambda x: x IS NOT NULL) AS null_fields
 FROM publications
 WHERE recid IS NULL OR title IS NULL OR authors IS NULL OR co_authors IS NULL OR "references" IS NULL
    OR citations IS NULL OR creation_date IS NULL OR abstract IS NULL OR free_keywords IS NULL

@@ -1,11 +1,10 @@
 """Citation counting, author credit and the h-index.
 
-The plan counts citations per cited id first (partial aggregation map-side),
-joins the counts to the cited records, and only then unnests authors, so
-the author explode runs over cited publications only.  The h-index is
-computed from a per-author histogram of citation counts rather than by
-sorting each author's publications, so a prolific author never lands whole
-in one task.
+Citations and the cited records meet in one aggregation keyed by
+publication id (citation counts combine map-side), and authors are unnested
+only for ids that are cited.  Per-author figures come from a histogram of
+citation counts rather than from sorting each author's publications, so a
+prolific author never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -56,28 +55,90 @@ def author_publications(cited: DataFrame) -> DataFrame:
 
 
 def author_publications_from(pubs: DataFrame, authors: str | None = None) -> DataFrame:
-    """Complete records straight to author publication rows."""
-    return author_publications(cited_publications(citation_counts(pubs), pubs, authors))
+    """Complete records straight to author publication rows, in one scan and one shuffle.
+
+    Every record emits one row per reference (a citation of that id) and one
+    row for itself (its authors and year), all keyed by publication id.  A
+    single aggregation by id then counts the citations (combined map-side, so
+    a heavily cited id costs one row per task) and gathers the id's own
+    copies.  Crediting authors and removing repeats afterwards groups by
+    (id, author), which the id partitioning already satisfies, so no further
+    shuffle is needed before the per-author steps.
+    """
+    author_list = F.col(authors) if authors else merge_authors()
+    cites = F.transform(
+        "references",
+        lambda r: F.struct(
+            r.alias("cited_id"), F.lit(False).alias("is_record"),
+            F.lit(None).cast("int").alias("year"), F.lit(None).cast("array<string>").alias("names"),
+        ),
+    )
+    own = F.array(F.struct(
+        F.col("recid").alias("cited_id"), F.lit(True).alias("is_record"),
+        publication_year("creation_date").alias("year"), author_list.alias("names"),
+    ))
+    items = (
+        pubs.select(F.explode(F.concat(cites, own)).alias("i"))
+        .select("i.*")
+        .where(F.col("cited_id").isNotNull())
+    )
+    per_id = items.groupBy("cited_id").agg(
+        F.count_if(~F.col("is_record")).alias("num_cited"),
+        F.collect_list(F.when(F.col("is_record"), F.struct("year", "names"))).alias("copies"),
+    )
+    credited = (
+        per_id.where(F.col("num_cited") >= 1)
+        .select("cited_id", "num_cited", F.explode("copies").alias("c"))
+        .select("cited_id", "num_cited", F.col("c.year").alias("year"), F.explode("c.names").alias("author"))
+        .where(is_named("author"))
+    )
+    return credited.groupBy("cited_id", "author").agg(
+        F.max("num_cited").alias("num_cited"), F.max("year").alias("pub_year")
+    ).select("author", "cited_id", "num_cited", "pub_year")
 
 
-def h_index(author_pubs: DataFrame, count_col: str = "num_cited") -> DataFrame:
-    """The largest h such that h of an author's publications have >= h citations.
+def author_histogram(author_pubs: DataFrame, count_col: str = "num_cited") -> DataFrame:
+    """Per (author, citation count k): publications with k citations and their years.
 
-    Counts publications per (author, citation count) first, a histogram that
-    partial aggregation keeps small; then a running total from the highest
-    count down gives, for each count k, how many publications have at least
-    k citations, and h = max(min(k, that total)).  A null count counts as 0.
+    A null count counts as 0.  Partial aggregation keeps this small: an
+    author has at most as many rows as distinct citation counts.
     """
-    counts = author_pubs.select("author", F.coalesce(F.col(count_col), F.lit(0)).alias("k"))
-    hist = counts.groupBy("author", "k").agg(F.count("*").alias("n"))
+    k = F.coalesce(F.col(count_col), F.lit(0)).alias("k")
+    year = F.col("pub_year") if "pub_year" in author_pubs.columns else F.lit(None).cast("int")
+    return author_pubs.select("author", k, year.alias("year")).groupBy("author", "k").agg(
+        F.count("*").alias("n"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+
+
+def author_stats(author_pubs: DataFrame, count_col: str = "num_cited") -> DataFrame:
+    """Per author: h-index, publications, citations, best count and active years.
+
+    A running total from the highest count down gives, for each count k,
+    how many publications have at least k citations, and
+    h = max(min(k, that total)).  The window runs over the histogram, never
+    over an author's publications.
+    """
+    hist = author_histogram(author_pubs, count_col)
     down = Window.partitionBy("author").orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, 0)
     return (
         hist.withColumn("at_least", F.sum("n").over(down))
         .groupBy("author")
-        .agg(F.max(F.least(F.col("k"), F.col("at_least"))).cast("long").alias("h_index"))
+        .agg(
+            F.max(F.least(F.col("k"), F.col("at_least"))).cast("long").alias("h_index"),
+            F.sum("n").cast("long").alias("n_publications"),
+            F.sum(F.col("k") * F.col("n")).cast("long").alias("total_citations"),
+            F.max("k").cast("long").alias("max_cited"),
+            F.min("first_year").alias("first_year"),
+            F.max("last_year").alias("last_year"),
+        )
     )
 
 
+def h_index(author_pubs: DataFrame, count_col: str = "num_cited") -> DataFrame:
+    """The largest h such that h of an author's publications have >= h citations."""
+    return author_stats(author_pubs, count_col).select("author", "h_index")
+
+
 def publication_maps(author_pubs: DataFrame) -> DataFrame:
     """One map of publication id to citation count per author."""
     entries = F.sort_array(F.collect_list(F.struct("cited_id", "num_cited")))
@@ -95,21 +156,8 @@ def citation_curve(author_pubs: DataFrame, descending: bool = True) -> DataFrame
 
 def author_summaries(author_pubs: DataFrame) -> DataFrame:
     """Publications, citations, best-cited count, h-index and active years per author."""
-    totals = author_pubs.groupBy("author").agg(
-        F.count("*").alias("n_publications"),
-        F.sum("num_cited").alias("total_citations"),
-        F.max("num_cited").alias("max_cited"),
-        F.min("pub_year").alias("first_year"),
-        F.max("pub_year").alias("last_year"),
-    )
-    return totals.join(h_index(author_pubs), "author").select(
-        "author",
-        F.col("n_publications").cast("long"),
-        F.col("total_citations").cast("long"),
-        F.col("max_cited").cast("long"),
-        "h_index",
-        "first_year",
-        "last_year",
+    return author_stats(author_pubs).select(
+        "author", "n_publications", "total_citations", "max_cited", "h_index", "first_year", "last_year"
     )
 
 
@@ -128,8 +176,7 @@ def h_index_distribution(h: DataFrame) -> DataFrame:
 
 def top_authors_by_h_index(author_pubs: DataFrame, n: int = 100) -> DataFrame:
     """Leaderboard: h descending, then publication count descending, then name."""
-    pubs_per_author = author_pubs.groupBy("author").agg(F.count("*").cast("long").alias("n_publications"))
-    board = h_index(author_pubs).join(pubs_per_author, "author")
+    board = author_stats(author_pubs)
     order = [F.desc("h_index"), F.desc("n_publications"), F.asc("author")]
     return top_n(board, n, order).select("rank", "author", "h_index", "n_publications")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.session import durable
+from citeflow.session import RoundState, durable
 
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-10
@@ -43,6 +43,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     edges = durable(edges.select("src", "dst"))
     ranks = durable(nodes.select("id", "out", F.lit(1.0 / n_nodes).alias("rank")))
     dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    state = RoundState()
     for _ in range(max_rounds):
         flow = (
             edges.join(
@@ -53,7 +54,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
             .agg(F.sum("share").alias("inflow"))
         )
         base = (1 - damping) / n_nodes + damping * dangling / n_nodes
-        updated = durable(
+        updated = state.keep(
             ranks.join(flow, ranks["id"] == flow["dst"], "left").select(
                 "id", "out",
                 (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
@@ -66,6 +67,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
             F.max(F.abs(F.col("rank") - F.col("previous"))),
             F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)),
         ).first()
+        state.release(keep_last=1)
         ranks = updated.select("id", "out", "rank")
         if change < tolerance:
             return ranks.select("id", "rank")
@@ -94,6 +96,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """
     edges = durable(edges)
     labels = durable(nodes.select("name", F.col("name").alias("label")))
+    state = RoundState()
     for _ in range(max_rounds):
         from_neighbours = (
             edges.join(labels.select(F.col("name").alias("v"), F.col("label").alias("nl")), "v")
@@ -104,10 +107,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
             "name", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("before")
         )
         parent = stepped.select(F.col("name").alias("label"), F.col("label").alias("grand"))
-        jumped = durable(stepped.join(parent, "label", "left").select(
+        jumped = state.keep(stepped.join(parent, "label", "left").select(
             "name", F.least("label", F.coalesce("grand", "label")).alias("label"), "before"
         ))
         changed = jumped.where(F.col("label") != F.col("before")).count()
+        state.release(keep_last=1)
         labels = jumped.select("name", "label")
         if changed == 0:
             return labels.select("name", F.col("label").alias("component"))
@@ -115,21 +119,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 
 
 def bfs_hops(source: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(name, hops) for every name reachable from the one-row `source` (column name)."""
+    """(name, hops) for every name reachable from the one-row `source` (column name).
+
+    Round k expands the names first reached in round k - 1; the frontier is
+    read back from the one table of reached names, so only that table is
+    carried between rounds.
+    """
     edges = durable(edges)
     reached = durable(source.select("name", F.lit(0).alias("hops")))
-    frontier = reached
+    state = RoundState()
     for hop in range(1, max_rounds + 1):
+        frontier = reached.where(F.col("hops") == hop - 1).select(F.col("name").alias("u"))
         step = (
-            edges.join(frontier.select(F.col("name").alias("u")), "u")
+            edges.join(frontier, "u")
             .select(F.col("v").alias("name"))
             .distinct()
-            .join(reached, "name", "left_anti")
+            .join(reached.select("name"), "name", "left_anti")
+            .withColumn("hops", F.lit(hop))
         )
-        frontier = durable(step.withColumn("hops", F.lit(hop)))
-        if frontier.count() == 0:
+        reached = state.keep(reached.unionByName(step))
+        grown = reached.where(F.col("hops") == hop).count()
+        state.release(keep_last=1)
+        if grown == 0:
             return reached
-        reached = durable(reached.unionByName(frontier))
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
@@ -150,26 +162,30 @@ def reach_estimates(recids: DataFrame, edges: DataFrame, lg_entries: int = REACH
     lg = F.lit(lg_entries)
     edges = durable(edges.select("src", "dst"))
     direct = edges.groupBy("src").agg(F.theta_sketch_agg("dst", lg_entries).alias("sk"))
-    state = durable(direct.select(F.col("src").alias("id"), "sk", F.theta_sketch_estimate("sk").alias("est")))
-    changed = state
+    sketches = durable(direct.select(
+        F.col("src").alias("id"), "sk", F.theta_sketch_estimate("sk").alias("est"), F.lit(None).cast("double").alias("before")
+    ))
+    rounds = RoundState()
     for _ in range(max_rounds):
+        changed = sketches.where(F.col("before").isNull() | (F.col("est") != F.col("before")))
         inflow = (
             edges.join(changed.select(F.col("id").alias("dst"), F.col("sk").alias("csk")), "dst")
             .groupBy("src")
             .agg(F.theta_union_agg("csk", lg_entries).alias("add"))
         )
-        merged = state.join(inflow, state["id"] == inflow["src"], "left").select(
+        merged = sketches.join(inflow, sketches["id"] == inflow["src"], "left").select(
             "id",
             F.when(F.col("add").isNull(), F.col("sk")).otherwise(F.theta_union("sk", "add", lg)).alias("sk"),
             F.col("est").alias("before"),
         ).withColumn("est", F.theta_sketch_estimate("sk"))
-        merged = durable(merged)
-        changed = durable(merged.where(F.col("est") != F.col("before")).select("id", "sk"))
-        state = merged.select("id", "sk", "est")
-        if changed.count() == 0:
+        sketches = rounds.keep(merged.select("id", "sk", "est", "before"))
+        moved = sketches.where(F.col("est") != F.col("before")).count()
+        rounds.release(keep_last=1)
+        if moved == 0:
             break
     else:
         raise RuntimeError(f"reach did not settle in {max_rounds} rounds")
+    state = sketches
     self_sketch = recids.select(
         F.col("recid").alias("id")
     ).distinct().groupBy("id").agg(F.theta_sketch_agg("id", lg_entries).alias("me"))

@@ -69,3 +69,33 @@ def durable(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class RoundState:
+    """Holds the state of an iterative job between rounds.
+
+    Each round's result is cached; every `checkpoint_every` rounds it is
+    checkpointed to the shared folder instead, which cuts the lineage.  A
+    lost executor therefore costs at most that many rounds of recomputation,
+    and query plans never grow beyond that many rounds.
+    """
+
+    def __init__(self, checkpoint_every: int = 4):
+        self.checkpoint_every = checkpoint_every
+        self.rounds = 0
+        self._cached: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.rounds += 1
+        if self.rounds % self.checkpoint_every == 0:
+            kept = durable(df)
+            self.release()
+            return kept
+        kept = df.persist()
+        self._cached.append(kept)
+        return kept
+
+    def release(self, keep_last: int = 0) -> None:
+        """Drop cached rounds, except the last `keep_last`."""
+        while len(self._cached) > keep_last:
+            self._cached.pop(0).unpersist()

@@ -86,35 +86,55 @@ def undirected_edges(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, both
 
 
+def index_names(nodes: DataFrame) -> DataFrame:
+    """(name, nid): a 64-bit id per name, increasing in name order.
+
+    A global sort range-partitions the names, so ids taken per partition in
+    partition order keep the names' order; the table is checkpointed so the
+    ids never change once handed out.
+    """
+    return durable(nodes.select("name").orderBy("name").withColumn("nid", F.monotonically_increasing_id()))
+
+
+def _to_ids(edges: DataFrame, index: DataFrame) -> DataFrame:
+    by_u = index.select(F.col("name").alias("u"), F.col("nid").alias("a"))
+    by_v = index.select(F.col("name").alias("v"), F.col("nid").alias("b"))
+    return edges.join(by_u, "u").join(by_v, "v").select(F.col("a").alias("u"), F.col("b").alias("v"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(name, component): the smallest name of each node's connected component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Jumping halves label chains, so rounds grow with the log of the
-    diameter rather than with the diameter.
+    Names are replaced by order-preserving integer ids first, so every round
+    joins and shuffles longs rather than strings.  Min-label propagation with
+    pointer jumping: each round a node takes the smallest label among itself
+    and its neighbours, then the label of its label.  Jumping shortens label
+    chains, so rounds grow far slower than the diameter.
     """
-    edges = durable(edges)
-    labels = durable(nodes.select("name", F.col("name").alias("label")))
+    index = index_names(nodes)
+    ids = durable(_to_ids(edges, index))
+    labels = durable(index.select(F.col("nid").alias("node"), F.col("nid").alias("label")))
     state = RoundState()
     for _ in range(max_rounds):
         from_neighbours = (
-            edges.join(labels.select(F.col("name").alias("v"), F.col("label").alias("nl")), "v")
+            ids.join(labels.select(F.col("node").alias("v"), F.col("label").alias("nl")), "v")
             .groupBy("u")
             .agg(F.min("nl").alias("nl"))
         )
-        stepped = labels.join(from_neighbours, labels["name"] == from_neighbours["u"], "left").select(
-            "name", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("before")
+        stepped = labels.join(from_neighbours, labels["node"] == from_neighbours["u"], "left").select(
+            "node", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("before")
         )
-        parent = stepped.select(F.col("name").alias("label"), F.col("label").alias("grand"))
+        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = state.keep(stepped.join(parent, "label", "left").select(
-            "name", F.least("label", F.coalesce("grand", "label")).alias("label"), "before"
+            "node", F.least("label", F.coalesce("grand", "label")).alias("label"), "before"
         ))
         changed = jumped.where(F.col("label") != F.col("before")).count()
         state.release(keep_last=1)
-        labels = jumped.select("name", "label")
+        labels = jumped.select("node", "label")
         if changed == 0:
-            return labels.select("name", F.col("label").alias("component"))
+            names = index.select(F.col("nid").alias("node"), "name")
+            heads = index.select(F.col("nid").alias("label"), F.col("name").alias("component"))
+            return labels.join(names, "node").join(heads, "label").select("name", "component")
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 

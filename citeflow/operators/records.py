@@ -64,10 +64,12 @@ def credited_authors(pubs: DataFrame, authors_col: str = "all_authors") -> DataF
     """One row per named author occurrence: null and '' names earn no credit."""
     if authors_col not in pubs.columns:
         pubs = pubs.withColumn(authors_col, merged_author_list())
-    return (
-        pubs.select("recid", F.explode(authors_col).alias("author"))
-        .where(is_named("author"))
-    )
+    return drop_blank_authors(pubs.select("recid", F.explode(authors_col).alias("author")))
+
+
+def drop_blank_authors(df: DataFrame, column: str = "author") -> DataFrame:
+    """Rows whose name column holds a real name: neither null nor ''."""
+    return df.where(is_named(column))
 
 
 def duplicate_recids(raw: DataFrame) -> DataFrame:

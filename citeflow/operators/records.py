@@ -72,15 +72,25 @@ def drop_blank_authors(df: DataFrame, column: str = "author") -> DataFrame:
     return df.where(is_named(column))
 
 
+def row_fingerprint(columns: list[str] = RECORD_FIELDS):
+    """SHA-256 of a row's JSON form, nulls written out.
+
+    Equal rows always share it; two different rows share it only by a
+    256-bit hash collision.
+    """
+    fields = F.struct(*[F.col(c) for c in columns])
+    return F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}), 256)
+
+
 def duplicate_recids(raw: DataFrame) -> DataFrame:
     """Ids carried by two or more rows, with how many distinct versions.
 
     Rows are the same version when all ten fields are equal, nulls equal to
-    nulls.  Versions are counted on the exact rows (grouping treats nulls
-    as equal), first per (recid, row) so replays collapse map-side.
+    nulls.  Each row is reduced to its fingerprint before the shuffle, so
+    long titles and abstracts never cross the network; replays of one
+    version then collapse map-side.
     """
-    fields = F.struct(*[F.col(c) for c in RECORD_FIELDS])
-    per_version = raw.groupBy("recid", fields.alias("row")).agg(F.count("*").alias("n"))
+    per_version = raw.groupBy("recid", row_fingerprint().alias("version")).agg(F.count("*").alias("n"))
     return (
         per_version.groupBy("recid")
         .agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_versions"))

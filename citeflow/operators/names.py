@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citeflow.operators.citations import h_index
+from citeflow.session import RoundState, durable
 
 PARTS = T.StructType([
     T.StructField("family", T.StringType()),
@@ -133,31 +134,42 @@ def block_key() -> Column:
     return F.concat_ws("|", F.col("_p.family"), F.substring(F.col("_p.initials"), 1, 1))
 
 
-def cluster_names(names: DataFrame, model: PipelineModel, passes: int = 3) -> DataFrame:
+def cluster_names(names: DataFrame, model: PipelineModel, max_passes: int = 100_000) -> DataFrame:
     """(name, cluster): each spelling joined to the spelling that heads its cluster.
 
     `names` has (name, n) with n the spelling's number of uses.  In each
     pass, every block's most used unassigned spelling becomes a head, and
     the block's other unassigned spellings that the matcher accepts against
-    it join that cluster.  Spellings still unassigned at the end stand alone.
+    it join that cluster.  Every pass settles at least each block's head, so
+    passes continue until no spelling is left; a pass scores only the
+    spellings still unassigned, one pair each.
     """
     pending = names.withColumn("_p", parse_name("name")).withColumn("block", block_key()).drop("_p")
-    assigned = None
-    for _ in range(passes):
+    pending = durable(pending.select("name", "n", "block"))
+    settled = []
+    rounds = RoundState()
+    for _ in range(max_passes):
         # Most used spelling first, then the smallest; a partial aggregate,
         # so a crowded block is never gathered in one task.
         heads = pending.groupBy("block").agg(F.min(F.struct((-F.col("n")).alias("m"), F.col("name"))).alias("h")).select(
             "block", F.col("h.name").alias("head")
         )
-        candidates = pending.join(heads, "block")
-        scored = score_pairs(model, candidates, "name", "head")
-        joined = scored.where((F.col("name") == F.col("head")) | F.col("same_author_pred")).select(
+        scored = score_pairs(model, pending.join(heads, "block"), "name", "head")
+        joined = durable(scored.where((F.col("name") == F.col("head")) | F.col("same_author_pred")).select(
             "name", F.col("head").alias("cluster")
-        )
-        assigned = joined if assigned is None else assigned.unionByName(joined)
-        pending = pending.join(joined.select("name"), "name", "left_anti")
-    alone = pending.select("name", F.col("name").alias("cluster"))
-    return (assigned.unionByName(alone) if assigned is not None else alone)
+        ))
+        settled.append(joined)
+        pending = rounds.keep(pending.join(joined.select("name"), "name", "left_anti"))
+        left = pending.count()
+        rounds.release(keep_last=1)
+        if left == 0:
+            break
+    else:
+        raise RuntimeError(f"clustering did not finish in {max_passes} passes")
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def merged_h_index(author_pubs: DataFrame, clusters: DataFrame) -> DataFrame:

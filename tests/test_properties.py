@@ -74,3 +74,24 @@ def test_matcher_is_symmetric_and_accurate(spark):
     assert all(abs(forward[k] - backward[k]) < 1e-6 for k in forward)
     again = dict(rows(N.score_pairs(people.load_matcher(people.fit_matcher(spark, folder)[0]), labels), "pair_id", "score"))
     assert all(abs(forward[k] - again[k]) < 1e-9 for k in forward)
+
+
+def test_clusters_cover_every_spelling_once_and_merging_never_lowers_h(spark):
+    from tests.conftest import data_root
+    from citeflow.operators.records import drop_incomplete
+
+    folder = f"{data_root()}/sf0.001"
+    model = people.load_matcher(people.fit_matcher(spark, folder)[0])
+    pubs = drop_incomplete(spark.read.parquet(f"{folder}/publications.parquet"))
+    names = people.corpus_names(pubs)
+    clusters = N.cluster_names(names, model)
+    got = rows(clusters, "name", "cluster")
+    assert sorted(n for n, _ in got) == sorted(r.name for r in names.collect())
+    heads = {c for _, c in got}
+    assert all((h, h) in set(got) for h in heads)
+    author_pubs = C.author_publications_from(pubs)
+    single = dict(rows(C.h_index(author_pubs)))
+    merged = {p: h for p, h, _ in rows(N.merged_h_index(author_pubs, clusters))}
+    for name, cluster in got:
+        if name in single:
+            assert merged[cluster] >= single[name]

@@ -33,30 +33,41 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     """PageRank by power iteration until no rank moves by `tolerance` or more.
 
     Nodes without out-edges spread their rank evenly over all nodes, so the
-    ranks stay a probability distribution.
+    ranks stay a probability distribution.  Edges carry their share weight
+    1/out(src) and are hash-partitioned by source once; ranks stay
+    partitioned by id, so a round joins them without moving the edges and
+    shuffles only the partial in-flow sums per destination.
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_nodes = nodes.count()
     out_degree = edges.groupBy("src").agg(F.count("*").alias("out"))
-    nodes = durable(nodes.join(out_degree, nodes["id"] == out_degree["src"], "left").select(
-        "id", F.coalesce("out", F.lit(0)).alias("out")
-    ))
-    edges = durable(edges.select("src", "dst"))
-    ranks = durable(nodes.select("id", "out", F.lit(1.0 / n_nodes).alias("rank")))
-    dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    # Cached rather than checkpointed: a cached frame keeps its partitioning,
+    # and the edge list's lineage is one scan, cheap to rebuild if lost.
+    weighted = (
+        edges.select("src", "dst").join(out_degree, "src")
+        .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
+        .repartition(parts, "src")
+        .persist()
+    )
+    ranks = (
+        nodes.join(out_degree, nodes["id"] == out_degree["src"], "left")
+        .select("id", (F.coalesce("out", F.lit(0)) == 0).alias("sink"), F.lit(1.0 / n_nodes).alias("rank"))
+        .repartition(parts, "id")
+        .persist()
+    )
+    dangling = ranks.where("sink").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     state = RoundState()
     for _ in range(max_rounds):
         flow = (
-            edges.join(
-                ranks.where(F.col("out") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("share")),
-                "src",
-            )
+            weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy("dst")
-            .agg(F.sum("share").alias("inflow"))
+            .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
         base = (1 - damping) / n_nodes + damping * dangling / n_nodes
         updated = state.keep(
             ranks.join(flow, ranks["id"] == flow["dst"], "left").select(
-                "id", "out",
+                "id", "sink",
                 (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
                 F.col("rank").alias("previous"),
             )
@@ -65,11 +76,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         # rank held by nodes without out-edges.
         change, dangling = updated.agg(
             F.max(F.abs(F.col("rank") - F.col("previous"))),
-            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)),
+            F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0)),
         ).first()
         state.release(keep_last=1)
-        ranks = updated.select("id", "out", "rank")
+        ranks = updated.select("id", "sink", "rank")
         if change < tolerance:
+            weighted.unpersist()
             return ranks.select("id", "rank")
     raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
 

@@ -74,13 +74,15 @@ def durable(df: DataFrame) -> DataFrame:
 class RoundState:
     """Holds the state of an iterative job between rounds.
 
-    Each round's result is cached; every `checkpoint_every` rounds it is
-    checkpointed to the shared folder instead, which cuts the lineage.  A
-    lost executor therefore costs at most that many rounds of recomputation,
-    and query plans never grow beyond that many rounds.
+    By default every round's result is checkpointed to the shared folder,
+    which cuts the lineage: a lost executor costs at most one round, and
+    query plans stay one round deep.  (Caching rounds instead makes each
+    plan nest all earlier ones, and looking such plans up in the cache soon
+    costs more than the checkpoint write.)  With `checkpoint_every` > 1 the
+    rounds in between are cached.
     """
 
-    def __init__(self, checkpoint_every: int = 4):
+    def __init__(self, checkpoint_every: int = 1):
         self.checkpoint_every = checkpoint_every
         self.rounds = 0
         self._cached: list[DataFrame] = []

@@ -8,7 +8,7 @@ only value brought to the driver is the per-round convergence figure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.session import RoundState, durable
@@ -177,58 +177,77 @@ def bfs_hops(source: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
-REACH_SKETCH_LG_ENTRIES = 11
+# Reach sets up to this many ids are kept exactly; larger ones as a
+# HyperLogLog sketch of 2^12 registers (about 1.6% relative error).
+REACH_EXACT_LIMIT = 128
+REACH_HLL_LG_K = 12
 
 
-def reach_estimates(recids: DataFrame, edges: DataFrame, lg_entries: int = REACH_SKETCH_LG_ENTRIES,
-                    max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(recid, reach): distinct ids reachable from each record, by theta sketch.
+def _merge_ids(lists: Column, overflow: Column, limit: int) -> Column:
+    """Distinct union of id lists; null when an input had already overflowed
+    (`overflow`) or the union outgrows `limit`."""
+    merged = F.array_distinct(F.flatten(lists))
+    return F.when(overflow, F.lit(None)).when(F.size(merged) <= limit, merged)
 
-    reach(r) is the union over r's references c of {c} and reach(c).  Every
-    node's sketch is the union of its neighbours' sketches; a round only
-    re-sends the sketches that changed in the previous round, so the work
-    shrinks as the sets settle.  Below 2^lg_entries ids a theta sketch holds
-    every hash, so small reaches are exact; the record itself is removed
-    with a set difference, which matters when it lies on a cycle.
+
+def reach_estimates(recids: DataFrame, edges: DataFrame, exact_limit: int = REACH_EXACT_LIMIT,
+                    lg_k: int = REACH_HLL_LG_K, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """(recid, reach): distinct ids reachable from each record.
+
+    reach(r) is the union over r's references c of {c} and reach(c).  Each
+    node carries its reachable ids exactly while there are at most
+    `exact_limit` of them (null once they outgrow it), and always a
+    HyperLogLog sketch.  A round only re-sends what changed in the previous
+    round, so the work shrinks as the sets settle.  Small reaches are
+    therefore exact, with the record itself removed when it lies on a
+    cycle; large ones are sketch estimates, where the record itself counts
+    for at most one part in `exact_limit`.
     """
-    lg = F.lit(lg_entries)
     edges = durable(edges.select("src", "dst"))
-    direct = edges.groupBy("src").agg(F.theta_sketch_agg("dst", lg_entries).alias("sk"))
-    sketches = durable(direct.select(
-        F.col("src").alias("id"), "sk", F.theta_sketch_estimate("sk").alias("est"), F.lit(None).cast("double").alias("before")
+    direct = edges.groupBy("src").agg(
+        _merge_ids(F.collect_list(F.array("dst")), F.lit(False), exact_limit).alias("ids"),
+        F.hll_sketch_agg("dst", lg_k).alias("sk"),
+    )
+    state = durable(direct.select(
+        F.col("src").alias("id"), "ids", "sk",
+        F.lit(None).cast("binary").alias("before"), F.lit(None).cast("array<bigint>").alias("before_ids"),
+        F.lit(True).alias("moved"),
     ))
     rounds = RoundState()
     for _ in range(max_rounds):
-        changed = sketches.where(F.col("before").isNull() | (F.col("est") != F.col("before")))
+        changed = state.where("moved").select(F.col("id").alias("dst"), F.col("ids").alias("cids"), F.col("sk").alias("csk"))
         inflow = (
-            edges.join(changed.select(F.col("id").alias("dst"), F.col("sk").alias("csk")), "dst")
+            edges.join(changed, "dst")
             .groupBy("src")
-            .agg(F.theta_union_agg("csk", lg_entries).alias("add"))
+            .agg(
+                F.collect_list("cids").alias("lists"),
+                F.max(F.col("cids").isNull()).alias("overflow"),
+                F.hll_union_agg("csk").alias("add"),
+            )
         )
-        merged = sketches.join(inflow, sketches["id"] == inflow["src"], "left").select(
-            "id",
-            F.when(F.col("add").isNull(), F.col("sk")).otherwise(F.theta_union("sk", "add", lg)).alias("sk"),
-            F.col("est").alias("before"),
-        ).withColumn("est", F.theta_sketch_estimate("sk"))
-        sketches = rounds.keep(merged.select("id", "sk", "est", "before"))
-        moved = sketches.where(F.col("est") != F.col("before")).count()
+        joined = state.join(inflow, state["id"] == inflow["src"], "left")
+        ids = F.when(F.col("add").isNull(), F.col("ids")).otherwise(
+            _merge_ids(F.concat(F.array(F.coalesce("ids", F.array().cast("array<bigint>"))), F.col("lists")),
+                       F.col("ids").isNull() | F.col("overflow"), exact_limit)
+        )
+        sk = F.when(F.col("add").isNull(), F.col("sk")).otherwise(F.hll_union("sk", "add"))
+        merged = joined.select("id", ids.alias("ids"), sk.alias("sk"), F.col("sk").alias("before"),
+                               F.col("ids").alias("before_ids"))
+        merged = merged.withColumn(
+            "moved", (F.col("sk") != F.col("before")) | ~F.col("ids").eqNullSafe(F.col("before_ids"))
+        )
+        state = rounds.keep(merged)
+        moved = state.where("moved").count()
         rounds.release(keep_last=1)
         if moved == 0:
             break
     else:
         raise RuntimeError(f"reach did not settle in {max_rounds} rounds")
-    state = sketches
-    self_sketch = recids.select(
-        F.col("recid").alias("id")
-    ).distinct().groupBy("id").agg(F.theta_sketch_agg("id", lg_entries).alias("me"))
+    reach = F.when(F.col("sk").isNull(), F.lit(0)).when(
+        F.col("ids").isNotNull(), F.size(F.array_remove("ids", F.col("id")))
+    ).otherwise(F.round(F.hll_sketch_estimate("sk")))
     return (
         recids.select(F.col("recid").alias("id")).distinct()
         .join(state, "id", "left")
-        .join(self_sketch, "id")
-        .select(
-            F.col("id").alias("recid"),
-            F.when(F.col("sk").isNull(), F.lit(0)).otherwise(
-                F.round(F.theta_sketch_estimate(F.theta_difference("sk", "me")))
-            ).cast("long").alias("reach"),
-        )
+        .select(F.col("id").alias("recid"), reach.cast("long").alias("reach"))
     )

@@ -118,8 +118,30 @@ def test_reach_matches_exact_search_on_small_sets(spark, small_dir, local):
         want[r] = len(seen)
     got = {r.recid: r.reach for r in network.citation_reach(spark, small_dir).collect()}
     assert set(got) == set(want)
-    # Below 2^11 reachable ids the sketch holds every id, so counts are exact.
-    assert {k: v for k, v in got.items() if want[k] < 2048} == {k: v for k, v in want.items() if v < 2048}
+    assert_reach_bounds(got, want)
+
+
+def assert_reach_bounds(got, want):
+    """Exact up to the exact-set limit; otherwise within 5% for 95% of rows and 15% for all."""
+    for k, v in want.items():
+        if v <= G.REACH_EXACT_LIMIT:
+            assert got[k] == v
+    large = [k for k, v in want.items() if v > G.REACH_EXACT_LIMIT]
+    assert sum(abs(got[k] - want[k]) <= 0.05 * want[k] for k in large) >= 0.95 * len(large)
+    assert all(abs(got[k] - want[k]) <= 0.15 * want[k] for k in large)
+
+
+def test_reach_estimates_long_chains(spark):
+    # A made-up chain 1 <- 2 <- ... <- 150 with a back edge 149 -> 150 closing a cycle at its end.
+    n = 150
+    pairs = [(i, i - 1) for i in range(2, n + 1)] + [(n - 1, n)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    recids = spark.createDataFrame([(i,) for i in range(1, n + 1)], "recid long")
+    got = {r.recid: r.reach for r in G.reach_estimates(recids, edges).collect()}
+    want = {i: i - 1 for i in range(1, n - 1)}
+    want[n - 1] = n - 1  # reaches n and, through it, itself and everything below
+    want[n] = n - 1
+    assert_reach_bounds(got, want)
 
 
 def test_reach_handles_cycles(spark):

@@ -17,6 +17,7 @@ from citeflow.operators import records as R
 from citeflow.operators.timeline import h_index_timeline as timeline
 from citeflow.sources.tables import (
     H_INDEX_STORE,
+    analytic_publications,
     complete_publications,
     publications,
     read_table,
@@ -24,15 +25,15 @@ from citeflow.sources.tables import (
 
 
 def _author_pubs(spark: SparkSession, folder: str) -> DataFrame:
-    return C.author_publications_from(complete_publications(spark, folder))
+    return C.author_publications_from(analytic_publications(spark, folder))
 
 
 def citation_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return C.citation_counts(complete_publications(spark, folder))
+    return C.citation_counts(analytic_publications(spark, folder))
 
 
 def cited_publications(spark: SparkSession, folder: str) -> DataFrame:
-    pubs = complete_publications(spark, folder)
+    pubs = analytic_publications(spark, folder)
     return C.cited_publications(C.citation_counts(pubs), pubs)
 
 
@@ -59,11 +60,11 @@ def citation_curve(spark: SparkSession, folder: str, descending: bool = True) ->
 
 
 def collaboration_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return K.collaboration_pairs(complete_publications(spark, folder))
+    return K.collaboration_pairs(analytic_publications(spark, folder))
 
 
 def collaboration_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return K.collaboration_counts(K.collaboration_pairs(complete_publications(spark, folder)))
+    return K.collaboration_counts(K.collaboration_pairs(analytic_publications(spark, folder)))
 
 
 def collaborator_degrees(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,23 +80,23 @@ def project_publications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def citation_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return R.citation_edges(complete_publications(spark, folder))
+    return R.citation_edges(analytic_publications(spark, folder))
 
 
 def lead_authors(spark: SparkSession, folder: str) -> DataFrame:
-    return R.lead_authors(complete_publications(spark, folder))
+    return R.lead_authors(analytic_publications(spark, folder))
 
 
 def publication_year(spark: SparkSession, folder: str) -> DataFrame:
-    return R.with_year(complete_publications(spark, folder))
+    return R.with_year(analytic_publications(spark, folder))
 
 
 def merge_authors(spark: SparkSession, folder: str) -> DataFrame:
-    return R.merge_authors(complete_publications(spark, folder))
+    return R.merge_authors(analytic_publications(spark, folder))
 
 
 def credited_authors(spark: SparkSession, folder: str) -> DataFrame:
-    return R.credited_authors(complete_publications(spark, folder))
+    return R.credited_authors(analytic_publications(spark, folder))
 
 
 def duplicate_recids(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,4 +147,4 @@ def h_index_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def h_index_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return timeline(complete_publications(spark, folder))
+    return timeline(analytic_publications(spark, folder))

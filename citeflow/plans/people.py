@@ -10,7 +10,7 @@ from citeflow.functions.scalar import is_named, merge_authors
 from citeflow.operators import names as N
 from citeflow.operators.citations import author_publications_from
 from citeflow.session import fresh_path
-from citeflow.sources.tables import NAME_PAIR_LABELS, complete_publications, read_table
+from citeflow.sources.tables import NAME_PAIR_LABELS, analytic_publications, read_table
 
 
 def fit_matcher(spark: SparkSession, folder: str, model_path: str | None = None) -> tuple[str, float]:
@@ -53,14 +53,14 @@ def corpus_names(pubs: DataFrame) -> DataFrame:
 def author_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """(name, cluster, cluster_size): every spelling with the head spelling of its person."""
     model = load_matcher(fit_matcher(spark, folder)[0])
-    clusters = N.cluster_names(corpus_names(complete_publications(spark, folder)), model)
+    clusters = N.cluster_names(corpus_names(analytic_publications(spark, folder)), model)
     sizes = clusters.groupBy("cluster").agg(F.count("*").cast("long").alias("cluster_size"))
     return clusters.join(sizes, "cluster").select("name", "cluster", "cluster_size")
 
 
 def merged_author_h_index(spark: SparkSession, folder: str) -> DataFrame:
     """(person, h_index, n_spellings): h-index after merging a person's spellings."""
-    pubs = complete_publications(spark, folder)
+    pubs = analytic_publications(spark, folder)
     model = load_matcher(fit_matcher(spark, folder)[0])
     clusters = N.cluster_names(corpus_names(pubs), model)
     return N.merged_h_index(author_publications_from(pubs), clusters)

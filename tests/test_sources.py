@@ -56,3 +56,18 @@ def test_generated_records_do_not_depend_on_partitioning(spark):
     assert rows(synthesize_publications(spark, 2, 500, 100, seed=4)) != rows(a)
     h = C.h_index(C.author_publications_from(b))
     assert h.count() > 0
+
+
+def test_clean_table_gives_the_same_reports(spark, odd_dir):
+    from citeflow.plans import corpus
+    from citeflow.sources.tables import CLEAN_PUBLICATIONS, analytic_publications, table_path, write_clean_publications
+
+    folder = tempfile.mkdtemp(prefix="run-clean-")
+    spark.read.parquet(f"{odd_dir}/publications.parquet").write.parquet(table_path(folder, "publications"))
+    write_clean_publications(spark, folder, folder)
+    clean = analytic_publications(spark, folder)
+    assert all(CLEAN_PUBLICATIONS in f for f in clean.inputFiles())
+    assert clean.columns == ["recid", "authors", "co_authors", "references", "creation_date"]
+    for report in (corpus.h_index, corpus.citation_counts, corpus.collaboration_counts, corpus.h_index_timeline,
+                   corpus.lead_authors, corpus.unparsed_years):
+        assert rows(report(spark, folder)) == rows(report(spark, odd_dir))

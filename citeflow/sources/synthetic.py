@@ -30,13 +30,19 @@ def _draw(seed: int, field: str, position: Column | int, modulus: Column | int)
 
 
 def synthesize_publications(
-    spark: SparkSession, first_id: int, n: int, n_authors: int, seed: int = 0, partitions: int | None = None
+    spark: SparkSession, first_id: int, n: int, n_authors: int, seed: int = 0, partitions: int | None = None,
+    hot_author_share: float = 0.0,
 ) -> DataFrame:
-    """`n` complete records with ids first_id .. first_id + n - 1 (first_id >= 2)."""
+    """`n` complete records with ids first_id .. first_id + n - 1 (first_id >= 2).
+
+    With `hot_author_share` > 0, that share of the records is led by the one
+    author "0", to test how the jobs behave when one key dominates.
+    """
     if first_id < 2:
         raise ValueError("first_id must be at least 2, so every record has an earlier id to cite")
     ids = spark.range(first_id, first_id + n, numPartitions=partitions).select(F.col("id").alias("recid"))
-    lead = _draw(seed, "lead", 0, n_authors).cast("string")
+    hot = _draw(seed, "hot", 0, 1_000_000) < int(hot_author_share * 1_000_000)
+    lead = F.when(hot, F.lit("0")).otherwise(_draw(seed, "lead", 0, n_authors).cast("string"))
     co_draws = F.transform(
         F.sequence(F.lit(1), _draw(seed, "n_co", 0, MAX_CO_AUTHORS) + 1),
         lambda i: _draw(seed, "co", i, n_authors).cast("string"),

@@ -2,10 +2,11 @@
 
 A plain `row_number()` over `Window.partitionBy(group)` sends every row of a
 group to one task.  When one author holds a third of all rows, that task
-holds a third of the data.  Here the rows are range-partitioned on the group
-and sort keys together, so a hot group is spread over many slices in order;
-each slice numbers its own rows, and a small table of slice sizes gives each
-slice's offset within its group.
+holds a third of the data.  Groups above a size threshold are therefore
+range-partitioned on the group and sort keys together, so a hot group is
+spread over many slices in order; each slice numbers its own rows, and a
+small table of slice sizes gives each slice's offset within its group.
+Ordinary groups take the plain window.
 """
 
 from __future__ import annotations
@@ -18,19 +19,51 @@ from pyspark.sql import functions as F
 from citeflow.session import durable
 
 
+# A group with more rows than this is ranked in slices over many tasks.
+HOT_GROUP_ROWS = 1_000_000
+# Hot group keys are broadcast when there are at most this many of them.
+MAX_BROADCAST_KEYS = 100_000
+
+
 def rank_within(
     df: DataFrame,
     group_cols: Sequence[str],
     order: Sequence[Column],
     rank_col: str = "rank",
+    hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add `rank_col`, 1..n within each group in `order`, with no gaps.
 
     `order` must be a total order within each group (add a unique tie-break
     key), so the ranks do not depend on partitioning.  Group columns must
-    not be null.
+    not be null.  The input is checkpointed once, so the size check and the
+    ranking read the same rows.  Group sizes are counted first (combined
+    map-side); groups
+    up to `hot_group_rows` rows are ranked by a plain window, larger ones in
+    slices.  There are at most total rows / `hot_group_rows` hot groups, so
+    their key list has a proven bound.
     """
+    keys = list(group_cols)
+    # Materialised once: the size check and the ranking read the same rows.
+    df = durable(df)
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = durable(sizes.where(F.col("_rows") > hot_group_rows).select(*keys))
+    n_hot = hot.count()
+    window = Window.partitionBy(*keys).orderBy(*order)
+    if n_hot == 0:
+        return df.withColumn(rank_col, F.row_number().over(window).cast("long"))
+    hot_keys = F.broadcast(hot) if n_hot <= MAX_BROADCAST_KEYS else hot
+    cold = df.join(hot_keys, keys, "left_anti").withColumn(rank_col, F.row_number().over(window).cast("long"))
+    heavy = _rank_in_slices(df.join(hot_keys, keys, "left_semi"), keys, order, rank_col)
+    return cold.unionByName(heavy)
+
+
+def _rank_in_slices(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], rank_col: str) -> DataFrame:
+    """Ranks for very large groups: a global sort splits each group over many
+    slices in order; each slice numbers its rows and a small table of slice
+    sizes gives its offset within the group."""
     group = [F.col(c) for c in group_cols]
+    # Checkpointed so both uses below see the same slice of every row.
     sliced = durable(df.orderBy(*group, *order).withColumn("_slice", F.spark_partition_id()))
     local = sliced.withColumn(
         "_pos", F.row_number().over(Window.partitionBy(*group_cols, "_slice").orderBy(*order))
@@ -61,6 +94,7 @@ def max_before(
     group come from a small per-slice table.
     """
     group = [F.col(c) for c in group_cols]
+    # Checkpointed so both uses below see the same slice of every row.
     sliced = durable(df.orderBy(*group, *order).withColumn("_slice", F.spark_partition_id()))
     inside = Window.partitionBy(*group_cols, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local", F.max(value_col).over(inside))

@@ -32,7 +32,9 @@ def topic_hour_audit(messages: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_messages"),
             F.count_if(unreadable).alias("n_unreadable"),
-            F.countDistinct("value").alias("n_distinct_values"),
+            # Distinct lines counted by digest: 32 bytes per message cross the
+            # shuffle instead of the whole line (equal lines, equal digests).
+            F.countDistinct(F.sha2("value", 256)).alias("n_distinct_values"),
             F.count_if(F.col("ts") < F.col("_max_earlier_ts")).alias("n_late"),
         )
         .select(

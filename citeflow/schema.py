@@ -34,23 +34,6 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-# How the feed carries a record.  `authors` is read as raw JSON text because
-# real records hold an array and simulated records one bare string.
-FEED_SCHEMA = T.StructType(
-    [
-        T.StructField("recid", T.LongType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("authors", T.StringType()),
-        T.StructField("co-authors", T.ArrayType(T.StringType())),
-        T.StructField("references", T.ArrayType(T.LongType())),
-        T.StructField("citations", T.ArrayType(T.LongType())),
-        T.StructField("creation_date", T.StringType()),
-        T.StructField("abstract", T.StringType()),
-        T.StructField("free_keywords", T.ArrayType(T.StringType())),
-        T.StructField("standardized_keywords", T.ArrayType(T.StringType())),
-    ]
-)
-
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -69,15 +52,3 @@ AUTHOR_PUBLICATION_SCHEMA = T.StructType(
         T.StructField("creation_date", T.IntegerType()),
     ]
 )
-
-H_INDEX_SCHEMA = T.StructType(
-    [T.StructField("author", T.StringType()), T.StructField("h_index", T.IntegerType())]
-)
-
-COLLABORATION_SCHEMA = T.StructType(
-    [
-        T.StructField("author", T.StringType()),
-        T.StructField("collaborator", T.StringType()),
-        T.StructField("num_collab", T.LongType()),
-    ]
-)

@@ -19,7 +19,7 @@ def read_publication_messages(spark: SparkSession, folder: str) -> DataFrame:
 def malformed_messages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Failed messages, written with their value to a quarantine table."""
     target = target or fresh_path(spark, "quarantined_messages")
-    M.malformed_messages(record_messages(spark, folder)).write.mode("overwrite").parquet(target)
+    M.malformed_messages(record_messages(spark, folder)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select("topic", "kafka_partition", "kafka_offset", "reason")
 
 

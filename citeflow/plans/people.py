@@ -23,9 +23,9 @@ def fit_matcher(spark: SparkSession, folder: str, model_path: str | None = None)
     train, held = N.holdout_split(labels)
     model = N.train_matcher(train)
     model_path = model_path or fresh_path(spark, "name_matcher")
-    model.write().overwrite().save(f"{model_path}/model")
+    model.write().save(f"{model_path}/model")
     measured = N.accuracy(N.score_pairs(PipelineModel.load(f"{model_path}/model"), held))
-    measured.write.mode("overwrite").json(f"{model_path}/holdout_accuracy")
+    measured.write.mode("errorifexists").json(f"{model_path}/holdout_accuracy")
     return model_path, float(measured.first()["accuracy"] or 0.0)
 
 

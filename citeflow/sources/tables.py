@@ -60,9 +60,10 @@ def analytic_publications(spark: SparkSession, folder: str) -> DataFrame:
 def write_clean_publications(spark: SparkSession, folder: str, target: str) -> None:
     """Write the clean five-column table of `folder`'s records into `target`.
 
-    Run once per corpus version; reports then read `target` as their folder.
+    Run once per corpus version, into a folder that has no clean table yet;
+    reports then read `target` as their folder.
     """
-    project_publications(publications(spark, folder)).write.mode("overwrite").parquet(
+    project_publications(publications(spark, folder)).write.mode("errorifexists").parquet(
         table_path(target, CLEAN_PUBLICATIONS)
     )
 

@@ -45,7 +45,7 @@ def record(recid, authors, co_authors, references, creation_date, title="t"):
     return (recid, title, authors, co_authors, references, [], creation_date, "", [], [])
 
 
-# Nine hand-worked records: repeats, a second lead author, blank and null
+# Nine made-up, hand-worked records: repeats, a second lead author, blank and null
 # names, a self-citation, a dangling id, undated text and null fields.
 GOLDEN = [
     record(1, ["Ada, A."], ["Bo, B."], [], "1961"),

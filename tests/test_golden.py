@@ -137,3 +137,18 @@ def test_store_audit_counts_null_as_zero(spark):
     )
     h_store = spark.createDataFrame([("a", 1), ("c", 2)], "author string, h_index int")
     assert rows(L.store_h_index_audit(h_store, store)) == [("b", 0, 1), ("c", 2, 0)]
+
+
+def test_ascending_curve_and_outgoing_profiles(spark, pubs, author_pubs):
+    up = C.citation_curve(author_pubs, descending=False).where(F.col("author") == ADA).orderBy("rank")
+    assert [r.cited_id for r in up.collect()] == [4, 2, 3, 1]
+    collabs = K.collaboration_counts(K.collaboration_pairs(pubs))
+    store = author_pubs.select("author", "cited_id", "num_cited", F.col("pub_year").alias("creation_date"))
+    requests = spark.createDataFrame([(1, "/evaluate", ADA)], "request_id long, route string, author string")
+    h_store = C.h_index(author_pubs).select("author", F.col("h_index").cast("int"))
+    out = L.author_profiles(requests, h_store, store, collabs, "outgoing").first()
+    assert out.collaborators == [BO, CY] and out.citations == [4, 3, 2, 1] and out.title == " A.Ada: H-index = 2"
+    inc = L.author_profiles(requests, h_store, store, collabs).first()
+    assert inc.collaborators == [BO]
+    with pytest.raises(ValueError):
+        L.author_profiles(requests, h_store, store, collabs, "sideways")

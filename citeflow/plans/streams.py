@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from citeflow.schema import RECORD_FIELDS
+from citeflow.schema import RECORD_FIELDS, RECORD_SCHEMA
 from citeflow.session import fresh_path
 from citeflow.sinks.changelog import ChangeLog
 from citeflow.sources.landed import read_landed
@@ -26,6 +27,12 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return file_messages(spark, folder, glob=MESSAGES_FILE)
 
 
+def _current(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
+    """The change log's current table, or an empty one when no batch has run."""
+    table = ChangeLog(spark, root, keys).read()
+    return table if table is not None else spark.createDataFrame([], schema)
+
+
 def _await(*queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -40,40 +47,45 @@ def land_topic_hourly(spark: SparkSession, folder: str, root: str | None = None)
 def stream_parse_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or fresh_path(spark, "parsed")
     _await(*live.parse_stream(_messages(spark, folder), f"{root}/records", f"{root}/quarantine", f"{root}/_checkpoints"))
-    return spark.read.parquet(f"{root}/records").select("topic", "kafka_offset", *RECORD_FIELDS)
+    schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("kafka_offset", T.LongType()),
+                           *RECORD_SCHEMA.fields])
+    return spark.read.schema(schema).parquet(f"{root}/records").select("topic", "kafka_offset", *RECORD_FIELDS)
 
 
 def stream_citation_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or fresh_path(spark, "citation_counts")
     _await(live.citation_counts_stream(_messages(spark, folder), f"{root}/log", f"{root}/_checkpoint"))
-    return ChangeLog(spark, f"{root}/log", ["cited_id"]).read().select("cited_id", F.col("num_cited").cast("long"))
+    table = _current(spark, f"{root}/log", ["cited_id"], "cited_id bigint, num_cited bigint")
+    return table.select("cited_id", F.col("num_cited").cast("long"))
 
 
 def stream_collaboration_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or fresh_path(spark, "collaborations")
     _await(live.collaboration_counts_stream(_messages(spark, folder), f"{root}/log", f"{root}/_checkpoint"))
-    return ChangeLog(spark, f"{root}/log", ["author", "collaborator"]).read().select(
-        "author", "collaborator", F.col("num_collab").cast("long")
-    )
+    table = _current(spark, f"{root}/log", ["author", "collaborator"],
+                     "author string, collaborator string, num_collab bigint")
+    return table.select("author", "collaborator", F.col("num_collab").cast("long"))
 
 
 def stream_hourly_volume(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or fresh_path(spark, "hourly_volume")
     _await(live.hourly_volume_stream(_messages(spark, folder), f"{root}/log", f"{root}/_checkpoint"))
-    return ChangeLog(spark, f"{root}/log", ["topic", "hour"]).read().select(
-        "topic", "hour", F.col("n_messages").cast("long"), F.col("n_bytes").cast("long")
-    )
+    table = _current(spark, f"{root}/log", ["topic", "hour"],
+                     "topic string, hour timestamp, n_messages bigint, n_bytes bigint")
+    return table.select("topic", "hour", F.col("n_messages").cast("long"), F.col("n_bytes").cast("long"))
 
 
 def stream_dedup_messages(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or fresh_path(spark, "dedup")
     _await(*live.dedup_stream(_messages(spark, folder), f"{root}/first", f"{root}/stats", f"{root}/_checkpoints"))
-    return ChangeLog(spark, f"{root}/stats", ["topic", "value"]).read().select(
-        "topic", "value", "first_ts", "first_offset", F.col("n_copies").cast("long")
-    )
+    table = _current(spark, f"{root}/stats", ["topic", "value"],
+                     "topic string, value string, first_ts timestamp, first_offset bigint, n_copies bigint")
+    return table.select("topic", "value", "first_ts", "first_offset", F.col("n_copies").cast("long"))
 
 
 def stream_h_index(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or fresh_path(spark, "h_index_stream")
     _await(live.h_index_stream(_messages(spark, folder), f"{root}/tables", f"{root}/_checkpoint"))
-    return ChangeLog(spark, f"{root}/tables/h_index", ["author"]).read().select("author", "h_index")
+    return _current(spark, f"{root}/tables/h_index", ["author"], "author string, h_index bigint").select(
+        "author", "h_index"
+    )

@@ -41,6 +41,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_nodes = nodes.count()
+    if n_nodes == 0:
+        return nodes.select("id", F.lit(0.0).alias("rank"))
     out_degree = edges.groupBy("src").agg(F.count("*").alias("out"))
     # Cached rather than checkpointed: a cached frame keeps its partitioning,
     # and the edge list's lineage is one scan, cheap to rebuild if lost.

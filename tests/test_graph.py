@@ -155,3 +155,15 @@ def test_reach_handles_cycles(spark):
 def test_pairs_drop_blank_sides(spark, golden):
     nodes, _ = G.undirected_edges(collaboration_pairs(drop_incomplete(golden)))
     assert "" not in {r.name for r in nodes.collect()}
+
+
+def test_empty_corpus_gives_empty_results(spark):
+    import tempfile
+
+    from citeflow.schema import RECORD_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="run-empty-")
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{folder}/publications.parquet")
+    for report in (network.citation_pagerank, network.collaboration_components, network.collaboration_distance,
+                   network.citation_reach, network.approx_top_cited):
+        assert report(spark, folder).count() == 0

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from citeflow.session import fresh_path
 
-BUCKET_TEXTS = 20_000
+BUCKET_TEXTS = 2_000
 #: The directory has at most 2^MAX_DEPTH entries; beyond that, buckets just grow.
 MAX_DEPTH = 12
 

@@ -12,7 +12,9 @@ padding.
 
 from __future__ import annotations
 
+import string
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
@@ -34,7 +36,8 @@ MERGED_PARTITIONS = 256
 END_TOKEN = 2
 
 PIECES_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-_WORD_ENDS = ".,!?;:"
+#: Symbols that may follow a word's letters; an apostrophe may start a contraction.
+_WORD_ENDS = string.punctuation.replace("'", "")
 
 
 class WordTokenizer:
@@ -51,13 +54,15 @@ class WordTokenizer:
         self.words = Memo(self._word)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if text.isascii() and text.islower() and text.isalpha():  # no normalising or splitting to do
+            return array("I", [token.id for token in self.tokenizer.model.tokenize(text)]).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(_WORD_ENDS)
-        if not (letters.isascii() and letters.isalpha()):
+        if not letters.isalpha():
             return self._encode(word)
-        return self.parts[letters.lower()] + (self.parts[word[len(letters) :]] if len(letters) < len(word) else b"")
+        return self.parts[letters.lower() if letters.isascii() else letters] + (self.parts[word[len(letters) :]] if len(letters) < len(word) else b"")
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeflow.llm import bpe, exact_copies, packing, personal_data, secret_scan, toxicity
+from citeflow.llm import bpe, exact_copies, near_copies, packing, passages, personal_data, repeated_lines, secret_scan, toxicity
 from citeflow.llm.tokenizer_files import tokenizer_file
 
 
@@ -40,3 +40,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds passwords, keys and other secrets."""
     return secret_scan.find_secrets(_documents(spark, folder))
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its group of near copies."""
+    return near_copies.find_near_copies(_documents(spark, folder))
+
+
+def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the lines that repeat an earlier run of lines."""
+    return repeated_lines.find_repeated_lines(_documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that repeat one in another document, and where they stay."""
+    return passages.find_repeated_passages(_documents(spark, folder))

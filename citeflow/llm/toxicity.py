@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import PandasUDFType
 
 from citeflow.llm.tokenizer_files import Memo
 
@@ -42,8 +43,6 @@ SEED_LEXICON = frozenset({"idiot", "stupid", "moron", "scum", "loser", "trash",
 WORD = re.compile(r"[^\W\d_]+")
 SHOUTING = re.compile(r"[A-Z]{3,}[!?]{2,}")
 
-SCORES_SCHEMA = "doc_id long, held_out boolean, score double, predicted int"
-
 
 def held_out_column(doc_id: str = "doc_id"):
     """Whether a row is kept out of training: a fifth of all ids, by checksum."""
@@ -198,21 +197,30 @@ def training_sample(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAININ
     return [row["text"] or "" for row in rows], np.array([row["toxic"] for row in rows], dtype=np.int64)
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
-    """Score every document for toxicity.
+def with_scores(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
+    """Add the column `toxicity`, from 0 to 1; all rows and columns are kept.
 
     Only texts are inputs of a score: equal texts score alike, and a null text
-    counts as empty.  Rows are independent; null ids are scored and count as
-    not held out.  Other columns are ignored.  Without any labelled training
-    document every text scores 0.5.
+    counts as empty.  Without any labelled training document every text scores
+    0.5.
     """
     model = docs.sparkSession.sparkContext.broadcast(train_model(*training_sample(docs, labels, limit)))
 
-    def score(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = model.value.scorer()
-        for frame in frames:
-            scores = [scorer(text or "") for text in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "held_out": frame["held_out"], "score": scores, "predicted": [int(s >= 0.5) for s in scores]})
+        for texts in batches:
+            yield pd.Series([scorer(text or "") for text in texts], dtype="float64")
+
+    return docs.withColumn("toxicity", F.pandas_udf(score, "double", PandasUDFType.SCALAR_ITER)("text"))
+
 
-    held_out = F.coalesce(held_out_column(), F.lit(False))
-    return docs.select("doc_id", "text", held_out.alias("held_out")).mapInPandas(score, SCORES_SCHEMA)
+def score_documents(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
+    """Score every document for toxicity: doc_id, held_out, score and predicted.
+
+    Rows are independent; null ids are scored and count as not held out.  Other
+    columns are ignored.
+    """
+    held_out = F.coalesce(held_out_column(), F.lit(False)).alias("held_out")
+    return with_scores(docs.select("doc_id", "text"), labels, limit).select(
+        "doc_id", held_out, F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )

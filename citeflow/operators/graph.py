@@ -8,6 +8,8 @@ only value brought to the driver is the per-round convergence figure.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from citeflow.session import RoundState, durable
 
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-10
-MAX_ROUNDS = 1000
 
 
 def citation_graph(pubs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -29,7 +30,7 @@ def citation_graph(pubs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
-             tolerance: float = PAGERANK_TOLERANCE, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+             tolerance: float = PAGERANK_TOLERANCE) -> DataFrame:
     """PageRank by power iteration until no rank moves by `tolerance` or more.
 
     Nodes without out-edges spread their rank evenly over all nodes, so the
@@ -60,7 +61,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     )
     dangling = ranks.where("sink").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     state = RoundState()
-    for _ in range(max_rounds):
+    while True:  # every round shrinks the error by the damping factor
         flow = (
             weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy("dst")
@@ -85,7 +86,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         if change < tolerance:
             weighted.unpersist()
             return ranks.select("id", "rank")
-    raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
 
 
 def undirected_edges(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,43 +116,53 @@ def _to_ids(edges: DataFrame, index: DataFrame) -> DataFrame:
     return edges.join(by_u, "u").join(by_v, "v").select(F.col("a").alias("u"), F.col("b").alias("v"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, component): the smallest node of each node's component, for every node on an edge (a, b).
+
+    Alternates two steps that hang nodes on smaller ones (large-star and
+    small-star, Kiveris et al. 2014) until every component is one star.  Each
+    step roughly squares how far a label has travelled, so a long chain takes
+    about the logarithm of its length in rounds.  A node with very many
+    neighbours is never gathered: minima are combined before they are moved,
+    and joined back to its edges.
+    """
+    edges = durable(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while True:
+        # Larger neighbours of every node move to its smallest neighbour.
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+        large = durable(
+            both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+        )
+        # Every node and its smaller neighbours move to the smallest of these.
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        moved = large.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = durable(moved.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())
+        # Stars: every node has one edge, and no centre hangs on another node.
+        several = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a")
+        hanging = edges.select(F.col("b").alias("a")).join(edges.select("a"), "a", "left_semi")
+        if several.unionByName(hanging).isEmpty():
+            centres = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(name, component): the smallest name of each node's connected component.
 
     Names are replaced by order-preserving integer ids first, so every round
-    joins and shuffles longs rather than strings.  Min-label propagation with
-    pointer jumping: each round a node takes the smallest label among itself
-    and its neighbours, then the label of its label.  Jumping shortens label
-    chains, so rounds grow far slower than the diameter.
+    joins and shuffles longs rather than strings.
     """
     index = index_names(nodes)
-    ids = durable(_to_ids(edges, index))
-    labels = durable(index.select(F.col("nid").alias("node"), F.col("nid").alias("label")))
-    state = RoundState()
-    for _ in range(max_rounds):
-        from_neighbours = (
-            ids.join(labels.select(F.col("node").alias("v"), F.col("label").alias("nl")), "v")
-            .groupBy("u")
-            .agg(F.min("nl").alias("nl"))
-        )
-        stepped = labels.join(from_neighbours, labels["node"] == from_neighbours["u"], "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("before")
-        )
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = state.keep(stepped.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label"), "before"
-        ))
-        changed = jumped.where(F.col("label") != F.col("before")).count()
-        state.release(keep_last=1)
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            names = index.select(F.col("nid").alias("node"), "name")
-            heads = index.select(F.col("nid").alias("label"), F.col("name").alias("component"))
-            return labels.join(names, "node").join(heads, "label").select("name", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    labels = component_labels(_to_ids(edges, index).select(F.col("u").alias("a"), F.col("v").alias("b")))
+    heads = index.select(F.col("nid").alias("component"), F.col("name").alias("head"))
+    return (
+        index.join(labels, index["nid"] == labels["node"], "left")
+        .join(heads, "component", "left")
+        .select("name", F.coalesce("head", "name").alias("component"))
+    )
 
 
-def bfs_hops(source: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def bfs_hops(source: DataFrame, edges: DataFrame) -> DataFrame:
     """(name, hops) for every name reachable from the one-row `source` (column name).
 
     Round k expands the names first reached in round k - 1; the frontier is
@@ -162,7 +172,7 @@ def bfs_hops(source: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
     edges = durable(edges)
     reached = durable(source.select("name", F.lit(0).alias("hops")))
     state = RoundState()
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         frontier = reached.where(F.col("hops") == hop - 1).select(F.col("name").alias("u"))
         step = (
             edges.join(frontier, "u")
@@ -176,7 +186,6 @@ def bfs_hops(source: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
         state.release(keep_last=1)
         if grown == 0:
             return reached
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
 # Reach sets up to this many ids are kept exactly; larger ones as a
@@ -193,7 +202,7 @@ def _merge_ids(lists: Column, overflow: Column, limit: int) -> Column:
 
 
 def reach_estimates(recids: DataFrame, edges: DataFrame, exact_limit: int = REACH_EXACT_LIMIT,
-                    lg_k: int = REACH_HLL_LG_K, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                    lg_k: int = REACH_HLL_LG_K) -> DataFrame:
     """(recid, reach): distinct ids reachable from each record.
 
     reach(r) is the union over r's references c of {c} and reach(c).  Each
@@ -216,7 +225,7 @@ def reach_estimates(recids: DataFrame, edges: DataFrame, exact_limit: int = REAC
         F.lit(True).alias("moved"),
     ))
     rounds = RoundState()
-    for _ in range(max_rounds):
+    while True:
         changed = state.where("moved").select(F.col("id").alias("dst"), F.col("ids").alias("cids"), F.col("sk").alias("csk"))
         inflow = (
             edges.join(changed, "dst")
@@ -243,8 +252,6 @@ def reach_estimates(recids: DataFrame, edges: DataFrame, exact_limit: int = REAC
         rounds.release(keep_last=1)
         if moved == 0:
             break
-    else:
-        raise RuntimeError(f"reach did not settle in {max_rounds} rounds")
     reach = F.when(F.col("sk").isNull(), F.lit(0)).when(
         F.col("ids").isNotNull(), F.size(F.array_remove("ids", F.col("id")))
     ).otherwise(F.round(F.hll_sketch_estimate("sk")))

@@ -1,7 +1,7 @@
 """Repeated passages, found by MinHash banding of paragraphs.
 
 A paragraph here is a stretch of PARAGRAPH_WORDS words that begins with a
-sentence, so a passage copied into the middle of another text still yields the
+sentence or clause, so a passage copied into the middle of another text still yields the
 same paragraphs.  Each paragraph has one MinHash value per band; paragraphs
 that share a value are candidates, are compared with the first paragraph that
 has it, and are linked when the exact Jaccard similarity of their shingles is
@@ -41,7 +41,7 @@ def bands_for(similarity: float, recall: float, rows: int = 1) -> int:
 
 BANDS = bands_for(SIMILARITY, RECALL)
 _FACTORS = mix(np.arange(501, 501 + BANDS, dtype=np.uint64)) | np.uint64(1)
-_SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
+_CLAUSE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?,;:"])
 _CAPITALS = np.isin(np.arange(256), range(ord("A"), ord("Z") + 1))
 
 
@@ -56,7 +56,7 @@ class Paragraphs:
         owner = np.repeat(np.arange(len(texts)), counts)
         starts = words.starts
         begins = _CAPITALS[data[starts]] | (data[np.maximum(starts, 1) - 1] == ord("\n"))
-        begins[1:] |= _SENTENCE_ENDS[data[words.ends[:-1] - 1]]
+        begins[1:] |= _CLAUSE_ENDS[data[words.ends[:-1] - 1]]
         within = np.arange(len(starts)) - words.bounds[owner]
         begins |= within == 0
         chosen = np.flatnonzero(begins & (within + PARAGRAPH_WORDS <= counts[owner]))

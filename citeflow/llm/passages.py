@@ -92,12 +92,24 @@ def postings(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(post, "value long, doc_id long, word int")
 
 
-def candidate_paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, word, first_doc, first_word): paragraphs and the first one that shares a value, in another document."""
+def exact_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_words, end, kept_doc_id) of texts that equal one with a smaller id."""
+    digests = docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.char_length("text").alias("end"), F.size(F.split(F.trim("text"), r"[\x20\x09-\x0D]+")).alias("n_words"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where("kept_doc_id < last")
+    return digests.join(first, "digest").where("doc_id != kept_doc_id").select("doc_id", "n_words", "end", "kept_doc_id")
+
+
+def candidate_paragraphs(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """(doc_id, word, first_doc, first_word): paragraphs and the first one that shares a value, in another document.
+
+    Exact copies of a text are left out; they would only repeat its paragraphs.
+    """
     posted = postings(docs)
-    shared = posted.groupBy("value").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
+    shared = posted.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("value")
+    hits = durable(posted.join(shared, "value").join(copies.select("doc_id"), "doc_id", "left_anti"))
+    first = hits.groupBy("value").agg(F.min(F.struct("doc_id", "word")).alias("first"))
     return (
-        posted.join(shared, "value")
+        hits.join(first, "value")
         .where(F.col("doc_id") != F.col("first.doc_id"))
         .select("doc_id", "word", F.col("first.doc_id").alias("first_doc"), F.col("first.word").alias("first_word"))
         .distinct()
@@ -105,7 +117,7 @@ def candidate_paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def paragraph_contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, word, start, end, hashes) of the wanted paragraphs: code points and distinct shingles."""
+    """(doc_id, word, start, end, hashes) of the wanted paragraphs: code points and shingles."""
     listed = wanted.groupBy("doc_id").agg(F.sort_array(F.collect_set("word")).alias("paragraphs"))  # at most one per word of the text
 
     def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,12 +126,13 @@ def paragraph_contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             for first, run in batches(frame["text"].tolist()):
                 words = Words(run)
                 shingles, bounds = words.shingles(SHINGLE_WORDS)
+                short = shingles.astype(np.uint32).view(np.int32)
                 for i, data in enumerate(run):
                     begins = np.cumsum((np.frombuffer(data, dtype=np.uint8) & 0xC0) != 0x80)  # code points up to each byte
                     base = words.text_starts[i]
                     for word in frame["paragraphs"].iat[first + i]:
                         a, b = words.bounds[i] + word, words.bounds[i] + word + PARAGRAPH_WORDS - 1
-                        own = np.unique(shingles[bounds[i] + word : bounds[i] + word + PARAGRAPH_SHINGLES].astype(np.uint32)).view(np.int32)
+                        own = short[bounds[i] + word : bounds[i] + word + PARAGRAPH_SHINGLES]
                         rows.append((frame["doc_id"].iat[first + i], word, begins[words.starts[a] - base] - 1, begins[words.ends[b] - base - 1], own))
             yield pd.DataFrame(rows, columns=["doc_id", "word", "start", "end", "hashes"])
 
@@ -136,12 +149,13 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     that repeat an id count as one document.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    pairs = durable(candidate_paragraphs(docs))
+    copies = durable(exact_copies(docs))
+    pairs = durable(candidate_paragraphs(docs, copies))
     firsts = pairs.select(F.col("first_doc").alias("doc_id"), F.col("first_word").alias("word"))
-    contents = durable(paragraph_contents(docs, pairs.select("doc_id", "word").unionByName(firsts)).dropDuplicates(["doc_id", "word"]))
+    contents = durable(paragraph_contents(docs, pairs.select("doc_id", "word").unionByName(firsts)))
     leading = contents.select(F.col("doc_id").alias("first_doc"), F.col("word").alias("first_word"), F.col("hashes").alias("leading"))
     common = F.size(F.array_intersect("hashes", "leading"))
-    alike = common >= SIMILARITY * (F.size("hashes") + F.size("leading") - common)
+    alike = common >= SIMILARITY * (F.size(F.array_distinct("hashes")) + F.size(F.array_distinct("leading")) - common)
     node, first_node = F.xxhash64("doc_id", "word"), F.xxhash64("first_doc", "first_word")
     links = pairs.join(contents, ["doc_id", "word"]).join(leading, ["first_doc", "first_word"]).where(alike)
     components = durable(component_labels(links.select(node.alias("a"), first_node.alias("b"))))
@@ -164,9 +178,11 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
         )
 
     # A document has at most one paragraph per word, so the gathered list is no longer than its text.
-    return (
+    partial = (
         removed.groupBy("doc_id", "kept_doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
         .select("doc_id", "kept_doc_id", F.explode(merged(F.col("stretches"))).alias("passage"))
         .select("doc_id", "kept_doc_id", "passage.start", "passage.end")
     )
+    whole = copies.where(F.col("n_words") >= PARAGRAPH_WORDS).select("doc_id", "kept_doc_id", F.lit(0).alias("start"), "end")
+    return partial.unionByName(whole)

@@ -24,7 +24,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import PandasUDFType
 
 from citeflow.llm.tokenizer_files import Memo
 
@@ -54,8 +53,9 @@ def word_features(word: str) -> list[str]:
     return [word, *(word[:k] + "*" for k in PREFIX_LENGTHS if len(word) > k)]
 
 
-def text_features(text: str) -> set[str]:
-    return {feature for word in set(WORD.findall(text.lower())) for feature in word_features(word)}
+def text_features(text: str, known: Memo) -> tuple[str, ...]:
+    """A text's distinct features; `known` gives a word's, so that texts share the strings."""
+    return tuple(sorted(set().union(*map(known.__getitem__, set(WORD.findall(text.lower()))))))
 
 
 @dataclass
@@ -98,7 +98,7 @@ def fit_label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 15) -> L
 class Voters:
     """Lexicon and pattern voters, with lexicons learned from labelled texts."""
 
-    def __init__(self, features: list[set[str]], labels: np.ndarray):
+    def __init__(self, features: list[tuple[str, ...]], labels: np.ndarray):
         toxic, clean = Counter(), Counter()
         for own, label in zip(features, labels, strict=True):
             (toxic if label else clean).update(own)
@@ -111,7 +111,7 @@ class Voters:
                 self.lexicon[feature] = family * LEXICONS_PER_FAMILY + crc32(feature.encode()) % LEXICONS_PER_FAMILY
         self.n_lexicons = (len(PREFIX_LENGTHS) + 1) * LEXICONS_PER_FAMILY
 
-    def votes(self, text: str, features: set[str], label: int) -> np.ndarray:
+    def votes(self, text: str, features: tuple[str, ...], label: int) -> np.ndarray:
         """Which voters fire; the curators' label is one voter among them."""
         row = np.zeros(self.n_lexicons + 3)
         for feature in features:
@@ -121,7 +121,7 @@ class Voters:
         return row
 
 
-def informative_features(features: list[set[str]], targets: np.ndarray) -> list[str]:
+def informative_features(features: list[tuple[str, ...]], targets: np.ndarray) -> list[str]:
     """Features that are clearly more frequent in toxic or in clean texts."""
     toxic, every = Counter(), Counter()
     for own, target in zip(features, targets, strict=True):
@@ -138,11 +138,11 @@ def informative_features(features: list[set[str]], targets: np.ndarray) -> list[
     return [names[i] for i in np.flatnonzero(np.abs(odds) >= LEAST_EVIDENCE * error)]
 
 
-def train_linear(features: list[set[str]], targets: np.ndarray, rounds: int = 400, penalty: float = 2e-4) -> tuple[dict[str, float], float]:
+def train_linear(features: list[tuple[str, ...]], targets: np.ndarray, rounds: int = 400, penalty: float = 2e-4) -> tuple[dict[str, float], float]:
     """Logistic regression on soft targets: a weight per informative feature, and the bias."""
     names = informative_features(features, targets)
     index = {feature: i for i, feature in enumerate(names)}
-    pairs = np.array([(row, index[f]) for row, own in enumerate(features) for f in sorted(own & index.keys())], dtype=np.int64).reshape(-1, 2)
+    pairs = np.array([(row, index[f]) for row, own in enumerate(features) for f in own if f in index], dtype=np.int64).reshape(-1, 2)
     rows, columns = pairs.T
     weights, bias = np.zeros(len(names)), float(np.log((targets.mean() + 1e-3) / (1 - targets.mean() + 1e-3)))
     squares = np.full(len(names) + 1, 1e-6)
@@ -177,7 +177,8 @@ def train_model(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     """Voters, then the label model, then the linear classifier on its posteriors."""
     if not len(texts) or labels.min() == labels.max():
         return ToxicityModel({}, 0.0 if not len(texts) else (3.0 if labels[0] else -3.0))
-    features = [text_features(text) for text in texts]
+    known = Memo(word_features)
+    features = [text_features(text, known) for text in texts]
     voters = Voters(features, labels)
     votes = np.array([voters.votes(*row) for row in zip(texts, features, labels, strict=True)])
     posterior = fit_label_model(votes, 0.05 + 0.9 * labels).posterior(votes)
@@ -211,7 +212,7 @@ def with_scores(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DO
         for texts in batches:
             yield pd.Series([scorer(text or "") for text in texts], dtype="float64")
 
-    return docs.withColumn("toxicity", F.pandas_udf(score, "double", PandasUDFType.SCALAR_ITER)("text"))
+    return docs.withColumn("toxicity", F.pandas_udf(score, "double")("text"))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citeflow.operators.ranking import max_before
 from citeflow.sinks.tables import upsert_rows
 from citeflow.sources.landed import utc_hour_start
-from citeflow.sources.messages import bare_string_authors, complete_records, is_json_object, parse_records
+from citeflow.sources.messages import allow_repeated_keys, bare_string_authors, complete_records, is_json_object, parse_records
 from citeflow.schema import RECORD_FIELDS
 
 
@@ -18,23 +18,25 @@ def topic_hour_audit(messages: DataFrame) -> DataFrame:
     A message is late when an earlier offset of its topic partition carries
     a later timestamp.
     """
+    allow_repeated_keys(messages)
+    # Only a flag and a 32-byte digest of each line cross the shuffles (equal lines, equal digests).
+    narrow = messages.select(
+        "topic", "kafka_partition", "kafka_offset", "ts", (~is_json_object("value")).alias("unreadable"), F.sha2("value", 256).alias("digest")
+    )
     flagged = max_before(
-        messages.select("topic", "kafka_partition", "kafka_offset", "ts", "value"),
+        narrow,
         ["topic", "kafka_partition"],
         [F.asc("kafka_offset")],
         "ts",
         "_max_earlier_ts",
     )
-    unreadable = F.col("value").isNull() | ~is_json_object("value")
     return (
         flagged.withColumn("hour", utc_hour_start(F.col("ts")))
         .groupBy("topic", "hour")
         .agg(
             F.count("*").alias("n_messages"),
-            F.count_if(unreadable).alias("n_unreadable"),
-            # Distinct lines counted by digest: 32 bytes per message cross the
-            # shuffle instead of the whole line (equal lines, equal digests).
-            F.countDistinct(F.sha2("value", 256)).alias("n_distinct_values"),
+            F.count_if("unreadable").alias("n_unreadable"),
+            F.countDistinct("digest").alias("n_distinct_values"),
             F.count_if(F.col("ts") < F.col("_max_earlier_ts")).alias("n_late"),
         )
         .select(

@@ -18,10 +18,10 @@ from pyspark.sql import types as T
 from citeflow.operators.ranking import top_n
 from citeflow.session import durable
 
-# Relative standard error of Spark's HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
 # Theta sketch size: exact below 2^12 distinct values, about 1.6% error above.
 THETA_LG_ENTRIES = 12
+# For a few large groups: about 0.4% error.
+FINE_THETA_LG_ENTRIES = 16
 # Rank error of percentile summaries, as a fraction of the population.
 PERCENTILE_ACCURACY = 10_000
 DEFAULT_PERCENTILES = (0.5, 0.9, 0.99, 0.999)
@@ -29,16 +29,14 @@ DEFAULT_PERCENTILES = (0.5, 0.9, 0.99, 0.999)
 HEAVY_HITTER_COUNTERS = 20_000
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("long").alias(out))
-
-
 def theta_distinct_per_group(df: DataFrame, group: str, value: str, out: str,
                              lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
     """Distinct values per group by theta sketch: exact while a group has
-    fewer than 2^lg_entries values."""
+    fewer than 2^lg_entries values.  The sketch skips empty strings, so values
+    get a prefix."""
+    marked = F.concat(F.lit("="), F.col(value))
     return df.groupBy(group).agg(
-        F.round(F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_entries))).cast("long").alias(out)
+        F.round(F.theta_sketch_estimate(F.theta_sketch_agg(marked, lg_entries))).cast("long").alias(out)
     )
 
 

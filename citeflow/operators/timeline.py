@@ -20,16 +20,11 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.scalar import is_named, merge_authors, publication_year
 from citeflow.operators.citations import h_index
+from citeflow.session import durable
 
 
-def h_index_timeline(pubs: DataFrame) -> DataFrame:
-    """(author, year, h_index) at every year where an author's h changes."""
-    dated = pubs.select(
-        "recid", "references", merge_authors().alias("all_authors"),
-        publication_year("creation_date").alias("year"),
-    ).where(F.col("year").isNotNull())
-
-    # Citations per (cited id, year), and the running total through the years.
+def citations_through_years(dated: DataFrame) -> DataFrame:
+    """(cited_id, year, n, upto): citations made in each year, and by its end."""
     per_year = (
         dated.select(F.explode("references").alias("cited_id"), "year")
         .where(F.col("cited_id").isNotNull())
@@ -37,19 +32,19 @@ def h_index_timeline(pubs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     through = Window.partitionBy("cited_id").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
-    running = per_year.withColumn("upto", F.sum("n").over(through))
-    totals = running.groupBy("cited_id").agg(F.max("upto").alias("num_cited"))
+    return durable(per_year.withColumn("upto", F.sum("n").over(through)))
 
-    # First year each cited publication is credited to each author.
-    credit = (
-        dated.select(F.col("recid").alias("cited_id"), "year", F.explode("all_authors").alias("author"))
-        .where(is_named("author"))
-        .groupBy("author", "cited_id")
-        .agg(F.min("year").alias("first_year"))
-        .join(totals, "cited_id")
-    )
+
+def h_index_steps(credited: DataFrame, running: DataFrame) -> DataFrame:
+    """(author, year, h_index) at every year where an author's h changes.
+
+    `credited` has author, cited_id and the first_year in which the
+    publication counts; `running` comes from `citations_through_years`.
+    """
+    totals = running.groupBy("cited_id").agg(F.max("upto").alias("num_cited"))
+    credit = durable(credited.join(totals, "cited_id"))
     final_h = h_index(credit).withColumnRenamed("h_index", "final_h")
-    credit = credit.join(final_h, "author")
+    credit = durable(credit.join(final_h, "author"))
 
     # The year each cited id reaches each citation level k, for k up to the
     # largest final h among its authors.
@@ -61,7 +56,6 @@ def h_index_timeline(pubs: DataFrame) -> DataFrame:
         .where(F.col("lo") <= F.col("hi"))
         .select("cited_id", F.explode(F.sequence("lo", "hi")).alias("k"), F.col("year").alias("reached"))
     )
-
     qualifying = (
         credit.join(levels, "cited_id")
         .where(F.col("k") <= F.col("final_h"))
@@ -76,3 +70,18 @@ def h_index_timeline(pubs: DataFrame) -> DataFrame:
         .agg(F.min("year").alias("year"))
     )
     return reach.groupBy("author", "year").agg(F.max("k").cast("long").alias("h_index"))
+
+
+def h_index_timeline(pubs: DataFrame) -> DataFrame:
+    """(author, year, h_index) at every year where an author's h changes."""
+    dated = pubs.select(
+        "recid", "references", merge_authors().alias("all_authors"),
+        publication_year("creation_date").alias("year"),
+    ).where(F.col("year").isNotNull())
+    credited = (
+        dated.select(F.col("recid").alias("cited_id"), "year", F.explode("all_authors").alias("author"))
+        .where(is_named("author"))
+        .groupBy("author", "cited_id")
+        .agg(F.min("year").alias("first_year"))
+    )
+    return h_index_steps(credited, citations_through_years(dated))

@@ -49,10 +49,26 @@ def _authors(doc: Column) -> Column:
     )
 
 
-def is_json_object(value: Column | str = "value") -> Column:
-    """True when the text is valid JSON whose top level is an object."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(v).isNotNull() & F.ltrim(v).startswith("{")
+def json_document(value: str = "value") -> Column:
+    """The text's JSON object; null when the text isn't exactly one object.
+
+    The JSON reader stops after the first value, so the text is read as the
+    first of two array elements: anything after the object moves or breaks the
+    second one.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(',"#end"]')))
+    alone = (F.try_variant_get(both, "$[1]", "string") == "#end") & F.variant_get(both, "$[2]", "variant").isNull()
+    return F.when(F.col(value).rlike(r"^[\x20\t\r\n]*\{") & alone, F.variant_get(both, "$[0]", "variant"))
+
+
+def is_json_object(value: str = "value") -> Column:
+    """True when the text is exactly one JSON object."""
+    return json_document(value).isNotNull()
+
+
+def allow_repeated_keys(messages: DataFrame) -> None:
+    """A repeated key doesn't make an object unreadable; the last value counts."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_records(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -60,10 +76,8 @@ def parse_records(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
     Unreadable messages (null, empty, not a JSON object) keep null fields.
     """
-    doc = F.try_parse_json(F.col(value_col))
-    parsed = messages.withColumn("_doc", doc).withColumn(
-        "readable", F.col("_doc").isNotNull() & F.ltrim(F.col(value_col)).startswith("{")
-    )
+    allow_repeated_keys(messages)
+    parsed = messages.withColumn("_doc", json_document(value_col)).withColumn("readable", F.col("_doc").isNotNull())
     fields = []
     for name, key, spark_type, accepted in FIELD_SPECS:
         expr = _authors(F.col("_doc")) if name == "authors" else _field(F.col("_doc"), key, spark_type, accepted)
@@ -98,7 +112,8 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
 
 def bare_string_authors(messages: DataFrame) -> DataFrame:
     """Complete records whose `authors` is one bare string (simulated records)."""
-    doc = F.try_parse_json(F.col("value"))
+    allow_repeated_keys(messages)
+    doc = json_document("value")
     kind = F.schema_of_variant(F.variant_get(doc, "$['authors']", "variant"))
     return complete_records(messages.withColumn("_authors_kind", kind)).where(
         F.col("_authors_kind") == "STRING"

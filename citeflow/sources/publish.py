@@ -26,7 +26,7 @@ def publish_lines(
     rather than with one producer process.
     """
     frames = [
-        spark.read.text(path).select(F.lit(topic).alias("topic"), F.col("value"))
+        spark.read.text(path, lineSep="\n").select(F.lit(topic).alias("topic"), F.col("value"))
         for topic, path in files_by_topic.items()
     ]
     if not frames:

@@ -17,5 +17,5 @@ from citeflow.sources.messages import parse_records
 
 def read_publications(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The ten record fields of every line that is a JSON object."""
-    lines = spark.read.text(paths)
+    lines = spark.read.text(paths, lineSep="\n")
     return parse_records(lines).where("readable").select(*RECORD_FIELDS)

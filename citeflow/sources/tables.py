@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from citeflow.operators.records import drop_incomplete, project_publications
 
 PUBLICATIONS = "publications"
-CLEAN_PUBLICATIONS = "publications_clean"
 RECORD_MESSAGES = "record_messages"
 AUTHOR_CITATION_STORE = "author_citation_store"
 H_INDEX_STORE = "h_index_store"
@@ -37,35 +36,20 @@ def complete_publications(spark: SparkSession, folder: str) -> DataFrame:
     return drop_incomplete(publications(spark, folder))
 
 
-def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def analytic_publications(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete records, five analytic columns: recid, authors, co_authors,
-    references, creation_date.
-
-    Reads the folder's clean table when the cleaning job has written one;
-    it holds only these columns, so scans skip the long text fields the
-    completeness check otherwise has to read.  Without it, the raw table is
-    filtered here.
-    """
-    if table_exists(spark, folder, CLEAN_PUBLICATIONS):
-        return read_table(spark, folder, CLEAN_PUBLICATIONS)
+    """Complete records, five analytic columns: recid, authors, co_authors, references, creation_date."""
     return project_publications(publications(spark, folder))
 
 
-def write_clean_publications(spark: SparkSession, folder: str, target: str) -> None:
-    """Write the clean five-column table of `folder`'s records into `target`.
+def write_clean_publications(spark: SparkSession, folder: str, path: str) -> None:
+    """Write the five analytic columns of `folder`'s complete records to `path`.
 
-    Run once per corpus version, into a folder that has no clean table yet;
-    reports then read `target` as their folder.
+    Deciding completeness reads every field, long texts too.  Jobs that run
+    several operators over one state of the corpus can read `path` instead and
+    pass it to them; no report picks it up by itself, since records may have
+    arrived after it was written.
     """
-    project_publications(publications(spark, folder)).write.mode("errorifexists").parquet(
-        table_path(target, CLEAN_PUBLICATIONS)
-    )
+    analytic_publications(spark, folder).write.mode("errorifexists").parquet(path)
 
 
 def record_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,16 +58,15 @@ def test_generated_records_do_not_depend_on_partitioning(spark):
     assert h.count() > 0
 
 
-def test_clean_table_gives_the_same_reports(spark, odd_dir):
-    from citeflow.plans import corpus
-    from citeflow.sources.tables import CLEAN_PUBLICATIONS, analytic_publications, table_path, write_clean_publications
+def test_reports_follow_the_corpus_after_a_clean_table_was_written(spark, tmp_path, golden):
+    """A record that arrives later counts, whatever clean table lies beside the corpus."""
+    from citeflow.plans.corpus import h_index
+    from citeflow.sources.tables import write_clean_publications
 
-    folder = tempfile.mkdtemp(prefix="run-clean-")
-    spark.read.parquet(f"{odd_dir}/publications.parquet").write.parquet(table_path(folder, "publications"))
-    write_clean_publications(spark, folder, folder)
-    clean = analytic_publications(spark, folder)
-    assert all(CLEAN_PUBLICATIONS in f for f in clean.inputFiles())
-    assert clean.columns == ["recid", "authors", "co_authors", "references", "creation_date"]
-    for report in (corpus.h_index, corpus.citation_counts, corpus.collaboration_counts, corpus.h_index_timeline,
-                   corpus.lead_authors, corpus.unparsed_years):
-        assert rows(report(spark, folder)) == rows(report(spark, odd_dir))
+    folder = str(tmp_path)
+    golden.write.parquet(f"{folder}/publications.parquet")
+    write_clean_publications(spark, folder, f"{folder}/publications_clean.parquet")
+    assert spark.read.parquet(f"{folder}/publications_clean.parquet").columns == ["recid", "authors", "co_authors", "references", "creation_date"]
+    before = h_index(spark, folder).count()
+    golden.limit(1).selectExpr("99 AS recid", "title", "array('New, N.') AS authors", "co_authors", "array(99L) AS references", "citations", "creation_date", "abstract", "free_keywords", "standardized_keywords").selectExpr("bigint(recid) AS recid", "* EXCEPT (recid)").write.mode("append").parquet(f"{folder}/publications.parquet")
+    assert h_index(spark, folder).count() == before + 1

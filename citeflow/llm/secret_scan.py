@@ -84,7 +84,7 @@ def _passes(values: Column, mean: Column, n: Column) -> Column:
     expected = 1 + 2 * high * (n - high) / n
     spread = F.sqrt((expected - 1) * (expected - 2) / (n - 1))
     variance = F.aggregate(values, F.lit(0.0), lambda s, x: s + (x - mean) * (x - mean))
-    serial = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean)) / variance
+    serial = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean)) / F.nullif(variance, F.lit(0.0))
     return F.coalesce((F.abs(runs - expected) <= NOT_RANDOM * spread) & (F.abs(serial) * F.sqrt(n) <= NOT_RANDOM), F.lit(False))
 
 

@@ -81,7 +81,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
             F.max(F.abs(F.col("rank") - F.col("previous"))),
             F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0)),
         ).first()
-        state.release(keep_last=1)
         ranks = updated.select("id", "sink", "rank")
         if change < tolerance:
             weighted.unpersist()
@@ -183,7 +182,6 @@ def bfs_hops(source: DataFrame, edges: DataFrame) -> DataFrame:
         )
         reached = state.keep(reached.unionByName(step))
         grown = reached.where(F.col("hops") == hop).count()
-        state.release(keep_last=1)
         if grown == 0:
             return reached
 
@@ -249,7 +247,6 @@ def reach_estimates(recids: DataFrame, edges: DataFrame, exact_limit: int = REAC
         )
         state = rounds.keep(merged)
         moved = state.where("moved").count()
-        rounds.release(keep_last=1)
         if moved == 0:
             break
     reach = F.when(F.col("sk").isNull(), F.lit(0)).when(

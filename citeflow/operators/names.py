@@ -161,7 +161,6 @@ def cluster_names(names: DataFrame, model: PipelineModel, max_passes: int = 100_
         settled.append(joined)
         pending = rounds.keep(pending.join(joined.select("name"), "name", "left_anti"))
         left = pending.count()
-        rounds.release(keep_last=1)
         if left == 0:
             break
     else:

@@ -74,30 +74,10 @@ def durable(df: DataFrame) -> DataFrame:
 class RoundState:
     """Holds the state of an iterative job between rounds.
 
-    By default every round's result is checkpointed to the shared folder,
-    which cuts the lineage: a lost executor costs at most one round, and
-    query plans stay one round deep.  (Caching rounds instead makes each
-    plan nest all earlier ones, and looking such plans up in the cache soon
-    costs more than the checkpoint write.)  With `checkpoint_every` > 1 the
-    rounds in between are cached.
+    Every round's result is checkpointed to the shared folder, which cuts the
+    lineage: a lost executor costs at most one round, and query plans stay one
+    round deep.
     """
 
-    def __init__(self, checkpoint_every: int = 1):
-        self.checkpoint_every = checkpoint_every
-        self.rounds = 0
-        self._cached: list[DataFrame] = []
-
     def keep(self, df: DataFrame) -> DataFrame:
-        self.rounds += 1
-        if self.rounds % self.checkpoint_every == 0:
-            kept = durable(df)
-            self.release()
-            return kept
-        kept = df.persist()
-        self._cached.append(kept)
-        return kept
-
-    def release(self, keep_last: int = 0) -> None:
-        """Drop cached rounds, except the last `keep_last`."""
-        while len(self._cached) > keep_last:
-            self._cached.pop(0).unpersist()
+        return durable(df)

@@ -71,8 +71,11 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
 
     def repeated(equal):
         """Positions of equal lines with an equal neighbour."""
-        alone = lambda i: ~(F.coalesce(F.get(equal, i - 1), F.lit(False)) | F.coalesce(F.get(equal, i + 1), F.lit(False)))
-        return F.filter(F.transform(equal, lambda same, i: F.when(same & ~alone(i), i)), lambda i: i.isNotNull())
+
+        def has_equal_neighbour(i):
+            return F.coalesce(F.get(equal, i - 1), F.lit(False)) | F.coalesce(F.get(equal, i + 1), F.lit(False))
+
+        return F.filter(F.transform(equal, lambda same, i: F.when(same & has_equal_neighbour(i), i)), lambda i: i.isNotNull())
 
     same = F.transform("lines", lambda h, i: F.coalesce(h == F.get(F.col("first_lines"), i - F.col("shift")), F.lit(False)))
     deleted = (

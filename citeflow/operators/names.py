@@ -7,9 +7,8 @@ initials, conflicting full given names, family edit distance), so swapping
 the two names cannot change a score.  A logistic regression learns the
 weights from curated labels.
 
-Clustering never compares all pairs: names are blocked on (family, first
-initial) and each name is scored only against its block's most frequent
-spelling, over a few passes for the names a pass leaves out.
+Clustering never compares all pairs: a name is scored only against the fuller
+names that it can be an abbreviation of.
 """
 
 from __future__ import annotations
@@ -26,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citeflow.operators.citations import h_index
-from citeflow.session import RoundState, durable
+from citeflow.operators.graph import connected_components
+from citeflow.session import durable
 
 PARTS = T.StructType([
     T.StructField("family", T.StringType()),
@@ -130,45 +130,42 @@ def accuracy(scored: DataFrame) -> DataFrame:
     return scored.agg(F.avg((F.col("same_author_pred") == F.col("same_author")).cast("double")).alias("accuracy"))
 
 
-def block_key() -> Column:
-    return F.concat_ws("|", F.col("_p.family"), F.substring(F.col("_p.initials"), 1, 1))
+def shorter_forms(forms: DataFrame) -> DataFrame:
+    """(family, initials, given, fuller, uses): every way to shorten a name form.
+
+    Initials are cut from the right and given names are reduced to the first
+    or left out, so a form has at most three shorter ones per initial.
+    """
+    cut = forms.where("initials != ''").select(
+        "family", "given", F.col("form").alias("fuller"), F.col("n").alias("uses"), "initials",
+        F.explode(F.sequence(F.lit(1), F.length("initials"))).alias("kept"),
+    )
+    given = F.array_distinct(F.array(F.col("given"), F.substring_index("given", " ", 1), F.lit("")))
+    return cut.select("family", F.expr("left(initials, kept)").alias("initials"), F.explode(given).alias("given"), "fuller", "uses")
 
 
-def cluster_names(names: DataFrame, model: PipelineModel, max_passes: int = 100_000) -> DataFrame:
-    """(name, cluster): each spelling joined to the spelling that heads its cluster.
+def cluster_names(names: DataFrame, model: PipelineModel) -> DataFrame:
+    """(name, cluster): each spelling joined to the most used spelling of its person.
 
-    `names` has (name, n) with n the spelling's number of uses.  In each
-    pass, every block's most used unassigned spelling becomes a head, and
-    the block's other unassigned spellings that the matcher accepts against
-    it join that cluster.  Every pass settles at least each block's head, so
-    passes continue until no spelling is left; a pass scores only the
-    spellings still unassigned, one pair each.
+    `names` has (name, n) with n the spelling's number of uses.  Spellings
+    that differ only in accents, case, dots or order are one form.  A short
+    form ('Lee, J.') may stand for many people; it joins the most used of the
+    fuller forms ('Lee, Jane', 'Lee, J. K.') that the matcher accepts for it,
+    so it never merges two people with each other.  Fuller forms are found by
+    an equality join on what they shorten to.
     """
-    pending = names.withColumn("_p", parse_name("name")).withColumn("block", block_key()).drop("_p")
-    pending = durable(pending.select("name", "n", "block"))
-    settled = []
-    rounds = RoundState()
-    for _ in range(max_passes):
-        # Most used spelling first, then the smallest; a partial aggregate,
-        # so a crowded block is never gathered in one task.
-        heads = pending.groupBy("block").agg(F.min(F.struct((-F.col("n")).alias("m"), F.col("name"))).alias("h")).select(
-            "block", F.col("h.name").alias("head")
-        )
-        scored = score_pairs(model, pending.join(heads, "block"), "name", "head")
-        joined = durable(scored.where((F.col("name") == F.col("head")) | F.col("same_author_pred")).select(
-            "name", F.col("head").alias("cluster")
-        ))
-        settled.append(joined)
-        pending = rounds.keep(pending.join(joined.select("name"), "name", "left_anti"))
-        left = pending.count()
-        if left == 0:
-            break
-    else:
-        raise RuntimeError(f"clustering did not finish in {max_passes} passes")
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
+    profile = ["family", "initials", "given"]
+    parsed = durable(names.withColumn("_p", parse_name("name")).select("name", "n", "_p.*"))
+    most_used = F.min(F.struct((-F.col("n")).alias("uses"), F.col("name")))["name"]
+    forms = durable(parsed.groupBy(*profile).agg(most_used.alias("form"), F.sum("n").alias("n")))
+    candidates = shorter_forms(forms).join(forms.select(*profile, "form"), profile).where("form != fuller")
+    accepted = score_pairs(model, candidates.select("form", "fuller", "uses"), "form", "fuller").where("same_author_pred")
+    chosen = accepted.groupBy("form").agg(F.max(F.struct("uses", "fuller"))["fuller"].alias("fuller"))
+    people = connected_components(forms.select(F.col("form").alias("name")), chosen.select(F.col("form").alias("u"), F.col("fuller").alias("v")))
+    person_of = forms.join(people.withColumnRenamed("name", "form"), "form").select(*profile, "component")
+    placed = durable(parsed.join(person_of, profile).select("name", "n", "component"))
+    heads = placed.groupBy("component").agg(most_used.alias("cluster"))
+    return placed.join(heads, "component").select("name", "cluster")
 
 
 def merged_h_index(author_pubs: DataFrame, clusters: DataFrame) -> DataFrame:

@@ -96,3 +96,15 @@ def test_clusters_cover_every_spelling_once_and_merging_never_lowers_h(spark):
     for name, cluster in got:
         if name in single:
             assert merged[cluster] >= single[name]
+
+
+def test_a_short_name_joins_one_person_only(spark):
+    """Made-up spellings: 'Lee, J.' may be Jane or John, and joins the one who is named more often."""
+    from tests.conftest import data_root
+
+    model = people.load_matcher(people.fit_matcher(spark, f"{data_root()}/sf0.01")[0])
+    names = [("Lee, Jane", 9), ("Lee, J.", 20), ("Lee, John", 4), ("LEE, JANE", 1), ("Jane Lee", 2), ("Kim, J.", 1), ("Lee", 1), ("", 1)]
+    found = dict(rows(N.cluster_names(spark.createDataFrame(names, "name string, n long"), model), "name", "cluster"))
+    assert len(found) == len(names)
+    assert found["Lee, J."] == found["Lee, Jane"] == found["LEE, JANE"] == found["Jane Lee"] == "Lee, J."
+    assert found["Lee, John"] == "Lee, John" and found["Kim, J."] == "Kim, J."

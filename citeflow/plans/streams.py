@@ -78,9 +78,10 @@ def stream_hourly_volume(spark: SparkSession, folder: str, root: str | None = No
 def stream_dedup_messages(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or fresh_path(spark, "dedup")
     _await(*live.dedup_stream(_messages(spark, folder), f"{root}/first", f"{root}/stats", f"{root}/_checkpoints"))
-    table = _current(spark, f"{root}/stats", ["topic", "value"],
-                     "topic string, value string, first_ts timestamp, first_offset bigint, n_copies bigint")
-    return table.select("topic", "value", "first_ts", "first_offset", F.col("n_copies").cast("long"))
+    stats = _current(spark, f"{root}/stats", ["topic", "value_sha"],
+                     "topic string, value_sha string, first_ts timestamp, first_offset bigint, n_copies bigint")
+    first = spark.read.schema("topic string, value_sha string, value string").parquet(f"{root}/first")
+    return stats.join(first, ["topic", "value_sha"]).select("topic", "value", "first_ts", "first_offset", F.col("n_copies").cast("long"))
 
 
 def stream_h_index(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -79,17 +79,14 @@ def dedup_stream(stream: DataFrame, first_copies_path: str, stats_root: str, che
                  available_now: bool = True) -> list[StreamingQuery]:
     """Drop replays: append the first copy of each (topic, value) once, and keep copy statistics.
 
-    De-duplication keys on a SHA-256 of the value, so its state holds 32 bytes
-    per distinct line; nothing is ever forgotten, so a replay is caught
-    however late it comes.
+    Both key on a SHA-256 of the value, so no message text is kept in state;
+    nothing is ever forgotten, so a replay is caught however late it comes.
+    First copies carry the digest as `value_sha`, by which the statistics
+    name them.
     """
-    valued = stream.where(F.col("value").isNotNull())
-    first = (
-        valued.withColumn("value_sha", F.sha2("value", 256))
-        .dropDuplicates(["topic", "value_sha"])
-        .drop("value_sha")
-    )
-    stats = valued.groupBy("topic", "value").agg(
+    valued = stream.where(F.col("value").isNotNull()).withColumn("value_sha", F.sha2("value", 256))
+    first = valued.dropDuplicates(["topic", "value_sha"])
+    stats = valued.groupBy("topic", "value_sha").agg(
         F.min("ts").alias("first_ts"),
         F.min("kafka_offset").alias("first_offset"),
         F.count("*").alias("n_copies"),
@@ -97,7 +94,7 @@ def dedup_stream(stream: DataFrame, first_copies_path: str, stats_root: str, che
     return [
         _start(first, f"{checkpoint_root}/first", available_now, "append", path=first_copies_path),
         _start(stats, f"{checkpoint_root}/stats", available_now,
-               sink=_to_log(stream.sparkSession, stats_root, ["topic", "value"])),
+               sink=_to_log(stream.sparkSession, stats_root, ["topic", "value_sha"])),
     ]
 
 

@@ -14,6 +14,7 @@ from citeflow.functions.scalar import publication_map_text as map_text
 from citeflow.operators import citations as C
 from citeflow.operators import collaboration as K
 from citeflow.operators import records as R
+from citeflow.operators import related
 from citeflow.operators.timeline import h_index_timeline as timeline
 from citeflow.sources.tables import (
     H_INDEX_STORE,
@@ -148,3 +149,8 @@ def h_index_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def h_index_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return timeline(analytic_publications(spark, folder))
+
+
+def related_publications(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten publications most often cited together with each cited publication."""
+    return related.related_publications(analytic_publications(spark, folder))

@@ -198,3 +198,23 @@ h AS (
 ),
 steps AS (SELECT author, year, h, lag(h, 1, 0) OVER (PARTITION BY author ORDER BY year) AS prev FROM h)
 SELECT author, year, CAST(h AS BIGINT) AS h_index FROM steps WHERE h <> prev"""
+
+RELATED_PUBLICATIONS_SQL = f"""WITH {KEPT_CTE},
+cites AS (
+  SELECT DISTINCT record, cited_id
+  FROM (SELECT record, unnest("references") AS cited_id FROM (SELECT row_number() OVER () AS record, "references" FROM kept))
+  WHERE cited_id IS NOT NULL
+),
+citing AS (SELECT cited_id, count(*) AS n FROM cites GROUP BY cited_id),
+together AS (
+  SELECT x.cited_id, y.cited_id AS related_id, count(*) AS n_together
+  FROM cites x JOIN cites y ON x.record = y.record AND x.cited_id <> y.cited_id
+  GROUP BY x.cited_id, y.cited_id
+),
+alike AS (
+  SELECT t.*, n_together / CAST(a.n + b.n - n_together AS DOUBLE) AS similarity
+  FROM together t JOIN citing a ON a.cited_id = t.cited_id JOIN citing b ON b.cited_id = t.related_id
+)
+SELECT cited_id, rank, related_id, n_together, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY cited_id ORDER BY similarity DESC, n_together DESC, related_id) AS rank FROM alike)
+WHERE rank <= 10"""

@@ -29,6 +29,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
+from citeflow.llm.documents import map_texts
 from citeflow.llm.tokenizer_files import Memo, read_ranks
 
 #: Where texts are split into words before any merge (contractions, letters, digits, symbols, white space).
@@ -39,7 +40,7 @@ LEAF_CHARS = 1 << 16
 LEAF_BYTES = 48
 LEAF_IDS = 1 << 16
 
-ENCODED_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, round_trip boolean"
+ENCODED_COLUMNS = "n_tokens long, ids_sha256 string, decoded_sha256 string, round_trip boolean"
 
 
 class Segment:
@@ -216,6 +217,6 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
                 ids = codec.encode(text)
                 decoded = codec.decode(ids)
                 rows.append((doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(), decoded == text.encode("utf-8", "replace")))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "round_trip"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "round_trip"])
 
-    return docs.select("doc_id", "text").mapInPandas(encode, ENCODED_SCHEMA)
+    return map_texts(docs, encode, ENCODED_COLUMNS)

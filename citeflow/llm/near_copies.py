@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeflow.llm.documents import map_texts
 from citeflow.llm.shingles import Words, batches, mix
 from citeflow.operators.graph import component_labels
 from citeflow.session import durable
@@ -44,7 +45,7 @@ BLOCK_MEMBERS = 4000
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _OFFSETS = mix(np.arange(101, COORDINATES + 101, dtype=np.uint64))
 
-SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key binary, signature array<int>"
+SIGNATURE_COLUMNS = "n_shingles long, set_key binary, signature array<int>"
 
 
 def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -67,9 +68,9 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame
                     counts.append(len(own))
                     keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if size else None)
                     rows.append(signed[i] if size else None)
-            yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "n_shingles": counts, "set_key": keys, "signature": rows})
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_shingles": counts, "set_key": keys, "signature": rows})
 
-    return docs.select("doc_id", "text").mapInPandas(sign, SIGNATURE_SCHEMA)
+    return map_texts(docs, sign, SIGNATURE_COLUMNS)
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from citeflow.llm.documents import map_texts
 from citeflow.llm.tokenizer_files import Memo
 from citeflow.session import durable
 
@@ -35,7 +36,7 @@ MERGED_PARTITIONS = 256
 #: Ends every document.
 END_TOKEN = 2
 
-PIECES_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES_COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 #: Symbols that may follow a word's letters; an apostrophe may start a contraction.
 _WORD_ENDS = string.punctuation.replace("'", "")
 
@@ -173,7 +174,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
     end = np.array([END_TOKEN], dtype="<u4").tobytes()
 
     def frame_of(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=[*_COLUMNS, "ids"]).astype({"doc_id": "Int64"})
+        return pd.DataFrame(rows, columns=[*_COLUMNS, "ids"])
 
     def pack(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, windows = WordTokenizer(definition.value), OpenWindows(capacity)
@@ -200,8 +201,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
         full, rest = chained(pieces, capacity)
         first = int(left["sequence_id"].min()) + (1 << 31)
         rows = [row for n, sequence in enumerate(full + powers_of_two(rest)) for row in rows_of(sequence, first + n)]
-        return pd.DataFrame(rows, columns=_COLUMNS).astype({"doc_id": "Int64"})
-
-    packed = durable(docs.select("doc_id", "text").mapInPandas(pack, PIECES_SCHEMA + ", ids binary"))
-    leftovers = packed.where("ids is not null").groupBy(F.expr(f"sequence_id div {MERGED_PARTITIONS << 32}").alias("partitions"))
-    return packed.where("ids is null").drop("ids").unionByName(leftovers.applyInPandas(merge, PIECES_SCHEMA))
+        return pd.DataFrame(rows, columns=_COLUMNS)
+
+    packed = durable(map_texts(docs, pack, PIECES_COLUMNS + ", ids binary"))
+    # Ids are strings in pandas, as in map_texts.
+    left = packed.where("ids is not null").withColumn("doc_id", F.col("doc_id").cast("string"))
+    leftovers = left.groupBy(F.expr(f"sequence_id div {MERGED_PARTITIONS << 32}").alias("partitions"))
+    merged = leftovers.applyInPandas(merge, f"doc_id string, {PIECES_COLUMNS}").withColumn("doc_id", F.col("doc_id").cast("long"))
+    return packed.where("ids is null").drop("ids").unionByName(merged)

@@ -25,6 +25,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from citeflow.llm.documents import map_texts
+
 KINDS = ("email", "ip", "card", "phone")
 #: Longest entity, in digit groups and separators.
 MAX_ATOMS = 14
@@ -50,7 +52,7 @@ CUES = {
 
 Span = tuple[int, int, int]  # kind, start, end in code points
 
-SPANS_SCHEMA = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
+SPANS_COLUMNS = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
 
 
 def luhn(digits: str) -> bool:
@@ -309,6 +311,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 counts = [sum(kind == k for kind, _, _ in base) for k in range(len(KINDS))]
                 every = sorted(base + field_spans(text, base, weights))
                 rows.append((doc_id, *counts, hashlib.sha256(joined(base).encode()).hexdigest(), joined(every)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])
 
-    return docs.select("doc_id", "text").mapInPandas(find, SPANS_SCHEMA)
+    return map_texts(docs, find, SPANS_COLUMNS)

@@ -122,19 +122,15 @@ def _count(spans: Column, kind: int) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
 
 
-def with_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add `known` and `random`: arrays of (start, kind, end) for the secrets in each text.
-
-    A null text counts as empty and has none.  All columns and rows are kept.
-    """
-    content = F.coalesce(F.col(text), F.lit(""))
+def secrets_in(text: Column) -> Column:
+    """`known` and `random`: arrays of (start, kind, end) for the secrets in a text; none in a null text."""
+    content = F.coalesce(text, F.lit(""))
     known = F.concat(
         _span("assign", F.filter(matches(content, ASSIGNMENT, 2), lambda m: F.length(m["token"]) >= LEAST_ASSIGNED)),
         _span("access", matches(content, ACCESS_KEY)),
         _span("hex", matches(content, HEX_KEY)),
     )
-    found = let(known, lambda known: F.struct(known.alias("known"), _span("random", random_strings(content, known)).alias("random")))
-    return docs.withColumn("secrets", found)
+    return let(known, lambda known: F.struct(known.alias("known"), _span("random", random_strings(content, known)).alias("random")))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -144,7 +140,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     the strings that look random.  Rows are independent: repeated rows and null
     ids give rows of their own.  Other columns are ignored.
     """
-    found = with_secrets(docs.select("doc_id", "text"))
+    found = docs.select("doc_id", secrets_in(F.col("text")).alias("secrets"))
     known, random = F.col("secrets.known"), F.col("secrets.random")
     return found.select("doc_id", *(_count(known, kind) for kind in range(3)), F.sha2(_joined(known), 256).alias("base_sha256"), _joined(F.concat(known, random)).alias("spans"))
 
@@ -167,4 +163,7 @@ def redact_secrets(docs: DataFrame, mark: str = "<secret>") -> DataFrame:
         lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))),
     )
     has_secrets = F.size("secrets.known") + F.size("secrets.random") > 0
-    return with_secrets(docs).withColumn("text", F.when(has_secrets, merged).otherwise(F.col("text"))).drop("secrets")
+    # The document travels as one column, so that none of its names can clash.
+    found = docs.select(F.struct("*").alias("document"), "text", secrets_in(F.col("text")).alias("secrets"))
+    clean = F.when(has_secrets, merged).otherwise(F.col("text")).alias("text")
+    return found.select(*(clean if name == "text" else F.col("document")[name].alias(name) for name in docs.columns))

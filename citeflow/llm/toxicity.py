@@ -22,7 +22,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.llm.tokenizer_files import Memo
@@ -176,7 +176,7 @@ class ToxicityModel:
 def train_model(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     """Voters, then the label model, then the linear classifier on its posteriors."""
     if not len(texts) or labels.min() == labels.max():
-        return ToxicityModel({}, 0.0 if not len(texts) else (3.0 if labels[0] else -3.0))
+        return ToxicityModel({}, -3.0)
     known = Memo(word_features)
     features = [text_features(text, known) for text in texts]
     voters = Voters(features, labels)
@@ -198,12 +198,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAININ
     return [row["text"] or "" for row in rows], np.array([row["toxic"] for row in rows], dtype=np.int64)
 
 
-def with_scores(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
-    """Add the column `toxicity`, from 0 to 1; all rows and columns are kept.
+def toxicity_of(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> Column:
+    """The toxicity of the column `text`, from 0 to 1, by a model trained on the labelled documents.
 
     Only texts are inputs of a score: equal texts score alike, and a null text
-    counts as empty.  Without any labelled training document every text scores
-    0.5.
+    counts as empty.  Unless toxic and clean training documents exist, nothing
+    speaks against any text, and all score low.
     """
     model = docs.sparkSession.sparkContext.broadcast(train_model(*training_sample(docs, labels, limit)))
 
@@ -212,7 +212,7 @@ def with_scores(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DO
         for texts in batches:
             yield pd.Series([scorer(text or "") for text in texts], dtype="float64")
 
-    return docs.withColumn("toxicity", F.pandas_udf(score, "double")("text"))
+    return F.pandas_udf(score, "double")("text")
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
@@ -222,6 +222,5 @@ def score_documents(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAININ
     columns are ignored.
     """
     held_out = F.coalesce(held_out_column(), F.lit(False)).alias("held_out")
-    return with_scores(docs.select("doc_id", "text"), labels, limit).select(
-        "doc_id", held_out, F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
-    )
+    scored = docs.select("doc_id", held_out, toxicity_of(docs, labels, limit).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

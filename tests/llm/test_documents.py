@@ -216,7 +216,7 @@ def test_toxicity_on_held_out_documents(spark):
 
 def test_toxicity_without_labels(spark, odd_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    assert {row["score"] for row in toxicity.score_documents(odd_docs, labels).collect()} == {0.5}
+    assert {row["predicted"] for row in toxicity.score_documents(odd_docs, labels).collect()} == {0}
 
 
 def test_secret_patterns(spark):

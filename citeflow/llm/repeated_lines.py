@@ -11,6 +11,9 @@ are deleted.
 Everything is built from Spark's own functions.  A fingerprint's positions are
 joined with one first position and never with each other, so a line pair that
 a third of all documents have costs one row per document.
+
+Limit: where the two lines at an edge of a repeated run first occur elsewhere
+without the rest of the run, the run's outermost line can stay.
 """
 
 from __future__ import annotations

@@ -13,8 +13,8 @@ merging whole lists:
 
 No list is expanded into pairs.  The text with the most widely shared
 signature leads the lists it is in; members are compared with their leader,
-and only those that differ from it are compared with the other members, block
-by block.  Links are confirmed on the full shingle sets.
+and only those that differ from it are compared with the other members, one
+pair of blocks per task.  Links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ LEAST_SIMILARITY = 80
 COORDINATES = 48
 #: Of COORDINATES draws at 0.8 each, fewer than this many succeed once in about 10^5 times.
 LEAST_MATCHES = 26
-#: Members compared with each other in one task.
+#: Members in a block; a task compares those of two blocks at most.
 BLOCK_MEMBERS = 4000
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -108,20 +108,26 @@ def led_groups(signed: DataFrame) -> DataFrame:
 
 
 def links_around(block: pd.DataFrame) -> pd.DataFrame:
-    """Links of a block's strays to its other members; one per component that a stray joins."""
-    members = block["member"].to_numpy()
+    """Links of strays to other members; one per component that a stray joins.
+
+    Takes the members of one block (`own`), whose strays are compared with all
+    of them, or of two, where strays of the first are compared with the second.
+    """
+    members, own_block = block["member"].to_numpy(), block["own"].to_numpy()
     sizes = np.array([len(h) for h in block["hashes"]])
-    flat = np.concatenate(block["hashes"].tolist())
-    owner = np.repeat(np.arange(len(members)), sizes)
+    first = own_block == own_block.min()
+    others = np.arange(len(members)) if first.all() else np.flatnonzero(~first)
+    flat = np.concatenate([block["hashes"].iat[i] for i in others])
+    owner = np.repeat(others, sizes[others])
     order = np.argsort(flat, kind="stable")
     values, owners = flat[order], owner[order]
     stray = block["stray"].to_numpy()
     component = np.where(stray, np.arange(1, len(members) + 1), 0)
     found = []
-    for x in np.flatnonzero(stray):
+    for x in np.flatnonzero(stray & first):
         own = block["hashes"].iat[x]
         low, high = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
-        if 100 * np.count_nonzero(high - low > 1) < LEAST_SIMILARITY * sizes[x]:
+        if 100 * np.count_nonzero(high - low > int(first.all())) < LEAST_SIMILARITY * sizes[x]:
             continue  # too many of its shingles are in no other member
         common = np.bincount(np.concatenate([owners[a:b] for a, b in zip(low, high, strict=True)]), minlength=len(members))
         alike = np.flatnonzero(100 * common >= LEAST_SIMILARITY * (sizes + sizes[x] - common))
@@ -132,7 +138,30 @@ def links_around(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def confirmed_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
+def dealt_members(compared: DataFrame, block_members: int) -> DataFrame:
+    """The members of every group with strays, dealt into tasks (leader, low, high) of one block or two.
+
+    Strays and other members have blocks of their own, strays the first ones.
+    Every block of strays meets itself and each other block once, so a task's
+    size doesn't depend on how many strays there are.  A group that fits one
+    block is one task.
+    """
+    groups = compared.groupBy("leader").agg(F.count(F.lit(1)).alias("members"), F.count_if("stray").alias("strays")).where("strays > 0 and members > 2")
+    small = F.col("members") <= block_members
+    stray_blocks = F.when(small, 1).otherwise(F.ceil(F.col("strays") / block_members)).cast("int")
+    other_blocks = F.when(small, 0).otherwise(F.ceil((F.col("members") - F.col("strays")) / block_members)).cast("int")
+    blocks = groups.select("leader", stray_blocks.alias("n_stray"), other_blocks.alias("n_other"))
+    place = F.xxhash64("member")
+    own = F.when(F.col("stray") | (F.col("n_other") == 0), F.pmod(place, "n_stray")).otherwise(F.col("n_stray") + F.pmod(place, F.greatest("n_other", F.lit(1))))
+    met = F.when(F.col("stray"), F.col("n_stray") + F.col("n_other")).otherwise(F.col("n_stray"))
+    return (
+        compared.join(blocks, "leader")
+        .select("leader", "member", "stray", own.cast("int").alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+        .select("leader", "member", "stray", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+
+
+def confirmed_links(groups: DataFrame, sets: DataFrame, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """Links (a, b) that connect all texts of a group that are alike, as far as they are."""
     lead = sets.select(F.col("member").alias("leader"), F.col("hashes").alias("leading"))
     common = F.size(F.array_intersect("hashes", "leading"))
@@ -140,13 +169,8 @@ def confirmed_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
     compared = durable(groups.join(sets, "member").join(lead, "leader").select("leader", "member", (~alike).alias("stray")))
     direct = compared.where("not stray and leader != member").select(F.col("leader").alias("a"), F.col("member").alias("b"))
 
-    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
-    open_groups = compared.groupBy("leader").agg(F.count(F.lit(1)).alias("members"), F.count_if("stray").alias("strays")).where("strays > 0 and members > 2")
-    own_block = F.array(F.pmod(F.xxhash64("member"), blocks).cast("int"))
-    dealt = compared.join(open_groups, "leader").select(
-        "leader", "member", "stray", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0), blocks - 1)).otherwise(own_block)).alias("block")
-    )
-    others = dealt.join(sets, "member").groupBy("leader", "block").applyInPandas(links_around, "a long, b long")
+    dealt = dealt_members(compared, block_members)
+    others = dealt.join(sets, "member").groupBy("leader", "low", "high").applyInPandas(links_around, "a long, b long")
     return direct.unionByName(others)
 
 

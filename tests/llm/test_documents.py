@@ -123,6 +123,22 @@ def test_near_copies_equal_all_pairs(spark, odd_docs):
     assert odd[2]["component_id"] == 1 and odd[7]["component_id"] == 6 and odd[3]["kept"] and odd[None]["component_id"] is None
 
 
+def test_strays_are_compared_by_pairs_of_blocks(spark):
+    """A group of 300 that mostly differ from their leader: every pair is found, and no task holds many members."""
+    sets = {i: list(range(i // 3 * 100, i // 3 * 100 + 20)) for i in range(240)} | {i: list(range(20)) for i in range(240, 300)}
+    groups = spark.createDataFrame([(0, i) for i in sets], "leader long, member long")
+    hashes = spark.createDataFrame(list(sets.items()), "member long, hashes array<long>")
+    component = {i: i for i in sets}
+    for row in near_copies.confirmed_links(groups, hashes, block_members=20).collect():
+        assert sets[row["a"]] == sets[row["b"]]
+        old, new = component[row["a"]], component[row["b"]]
+        component = {i: new if c == old else c for i, c in component.items()}
+    assert len(set(component.values())) == 80
+    dealt = near_copies.dealt_members(groups.withColumn("stray", F.col("member").between(3, 239)), 20)
+    tasks = dealt.groupBy("leader", "low", "high").agg(F.count(F.lit(1)).alias("n")).collect()
+    assert max(row["n"] for row in tasks) < 80
+
+
 def test_exact_copies(odd_docs):
     rows = by_id(exact_copies.find_copies(odd_docs))
     assert (rows[1]["keep_id"], rows[1]["group_size"], rows[1]["kept"]) == (2, 2, False)

@@ -1,8 +1,11 @@
 """Repeated passages, found by MinHash banding of paragraphs.
 
-A paragraph here is a stretch of PARAGRAPH_WORDS words that begins with a
-sentence or clause, so a passage copied into the middle of another text still yields the
-same paragraphs.  Each paragraph has one MinHash value per band; paragraphs
+A paragraph here is a stretch of PARAGRAPH_WORDS words.  Paragraphs begin where
+the text's own words say so: at the smallest word hash of every START_WORDS
+neighbouring words.  A passage of PARAGRAPH_WORDS + START_WORDS - 1 words thus
+holds the same paragraph in all its copies, in any script and whatever stands
+around it.  Sentences and clauses begin paragraphs too, which finds many shorter
+passages.  Each paragraph has one MinHash value per band; paragraphs
 that share a value are candidates, are compared with the first paragraph that
 has it, and are linked when the exact Jaccard similarity of their shingles is
 high enough.  Linked paragraphs form components; the first paragraph of a
@@ -29,6 +32,8 @@ from citeflow.session import durable
 SHINGLE_WORDS = 5
 PARAGRAPH_WORDS = 32
 PARAGRAPH_SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
+#: Neighbouring words of which one begins a paragraph.
+START_WORDS = 19
 SIMILARITY = 0.8
 #: Wanted chance that two paragraphs of just that similarity become candidates.
 RECALL = 0.95
@@ -45,6 +50,25 @@ _CLAUSE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?,;:"])
 _CAPITALS = np.isin(np.arange(256), range(ord("A"), ord("Z") + 1))
 
 
+def content_starts(hashes: np.ndarray, within: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Whether each word is the first smallest one of START_WORDS neighbours that can begin a paragraph.
+
+    Takes each word's hash, its index within its text, and its text's number of words.
+    """
+    n, last = len(hashes), counts - PARAGRAPH_WORDS
+    ranked = np.where(within <= last, hashes | np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFFFFFFFFFF))
+    ranked = np.append(ranked - np.uint64(0xFFFFFFFF) + np.arange(n, dtype=np.uint64), np.full(START_WORDS, 0xFFFFFFFFFFFFFFFF, np.uint64))
+    width = 1
+    while width < START_WORDS:  # smallest of `width` words from each one on
+        step = min(width, START_WORDS - width)
+        ranked[:-step] = np.minimum(ranked[:-step], ranked[step:])
+        width += step
+    windows = (within <= last) & (within <= np.maximum(last - START_WORDS + 1, 0))
+    begins = np.zeros(n, dtype=bool)
+    begins[(ranked[:n][windows] & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
+    return begins
+
+
 class Paragraphs:
     """Paragraph starts (word indices within each text) and shingles of a run of texts."""
 
@@ -59,7 +83,9 @@ class Paragraphs:
         begins[1:] |= _CLAUSE_ENDS[data[words.ends[:-1] - 1]]
         within = np.arange(len(starts)) - words.bounds[owner]
         begins |= within == 0
-        chosen = np.flatnonzero(begins & (within + PARAGRAPH_WORDS <= counts[owner]))
+        by_content = content_starts(words.hashes, within, counts[owner])
+        chosen = np.flatnonzero((begins | by_content) & (within + PARAGRAPH_WORDS <= counts[owner]))
+        self.by_content = by_content[chosen]
         self.owner, self.at = owner[chosen], within[chosen]
         self.first = self.bounds[self.owner] + self.at  # index of the paragraph's first shingle
 
@@ -82,11 +108,12 @@ def postings(docs: DataFrame) -> DataFrame:
                 found = Paragraphs(run)
                 for band in range(BANDS):
                     minima = found.minima(band)
-                    # Neighbouring paragraphs overlap and mostly share their minimum.  One is posted: the first in
-                    # even bands and the last in odd ones, so that text before or after a shared passage spoils one only.
+                    # Paragraphs chosen by content are always posted.  Of the others, neighbours overlap and mostly share their
+                    # minimum.  One is posted: the first in even bands and the last in odd ones, so that text before or after a
+                    # shared passage spoils one only.
                     changes = (minima[1:] != minima[:-1]) | (found.owner[1:] != found.owner[:-1])
                     new = np.append(changes, True) if band % 2 else np.append(True, changes)
-                    new = new[: len(minima)]
+                    new = new[: len(minima)] | found.by_content
                     yield pd.DataFrame({"value": mix(minima[new] + np.uint64(band)).view(np.int64), "doc_id": ids[first + found.owner[new]], "word": found.at[new]})
 
     return docs.select("doc_id", "text").mapInPandas(post, "value long, doc_id long, word int")

@@ -173,6 +173,21 @@ def test_repeated_passages(spark, odd_docs):
     assert {r["doc_id"] for r in passages.find_repeated_passages(odd_docs).collect()} == {7}
 
 
+def test_passages_without_capitals_or_punctuation(spark):
+    """Every shared stretch of 50 words is found, whatever stands around it."""
+    draw = random.Random(8)
+
+    def plain(n):
+        return [draw.choice(WORDS) + draw.choice(WORDS) for _ in range(n)]
+
+    rows = []
+    for i in range(40):
+        passage = plain(50)
+        rows += [(2 * i + k, " ".join(plain(60) + passage + plain(60))) for k in (0, 1)]
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["kept_doc_id"]) for r in found} == {(2 * i + 1, 2 * i) for i in range(40)}
+
+
 def test_packing_holds_every_token_once(odd_docs):
     path = tokenizer_file("word_bpe_49k.json")
     public = Tokenizer.from_file(path)

@@ -107,7 +107,7 @@ def led_groups(signed: DataFrame) -> DataFrame:
     return prefixes.join(leaders, "key").select(F.col("first.member").alias("leader"), "member").distinct()
 
 
-def links_around(block: pd.DataFrame) -> pd.DataFrame:
+def links_around(block: pd.DataFrame) -> list[tuple[int, int]]:
     """Links of strays to other members; one per component that a stray joins.
 
     Takes the members of one block (`own`), whose strays are compared with all
@@ -135,7 +135,24 @@ def links_around(block: pd.DataFrame) -> pd.DataFrame:
             if joined != component[x]:
                 found.append((members[x], members[alike[component[alike] == joined][0]]))
                 component[component == joined] = component[x]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    return found
+
+
+def links_by_task(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links of all tasks (leader, low, high) in rows sorted by them; most are far too small for a call of their own."""
+    waiting, task = [], None
+    for frame in frames:
+        found, keys = [], frame[["leader", "low", "high"]].to_numpy()
+        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[: len(keys)])
+        for a, b in zip(starts, np.append(starts[1:], len(keys)), strict=True):
+            if waiting and tuple(keys[a]) != task:
+                found += links_around(pd.concat(waiting) if len(waiting) > 1 else waiting[0])
+                waiting = []
+            task = tuple(keys[a])
+            waiting.append(frame.iloc[a:b])
+        yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    if waiting:
+        yield pd.DataFrame(links_around(pd.concat(waiting)), columns=["a", "b"], dtype="int64")
 
 
 def dealt_members(compared: DataFrame, block_members: int) -> DataFrame:
@@ -170,7 +187,8 @@ def confirmed_links(groups: DataFrame, sets: DataFrame, block_members: int = BLO
     direct = compared.where("not stray and leader != member").select(F.col("leader").alias("a"), F.col("member").alias("b"))
 
     dealt = dealt_members(compared, block_members)
-    others = dealt.join(sets, "member").groupBy("leader", "low", "high").applyInPandas(links_around, "a long, b long")
+    task = ["leader", "low", "high"]
+    others = dealt.join(sets, "member").repartition(*task).sortWithinPartitions(*task).mapInPandas(links_by_task, "a long, b long")
     return direct.unionByName(others)
 
 

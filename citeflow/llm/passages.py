@@ -5,14 +5,17 @@ the text's own words say so: at the smallest word hash of every START_WORDS
 neighbouring words.  A passage of PARAGRAPH_WORDS + START_WORDS - 1 words thus
 holds the same paragraph in all its copies, in any script and whatever stands
 around it.  Sentences and clauses begin paragraphs too, which finds many shorter
-passages.  Each paragraph has one MinHash value per band; paragraphs
-that share a value are candidates, are compared with the first paragraph that
-has it, and are linked when the exact Jaccard similarity of their shingles is
-high enough.  Linked paragraphs form components; the first paragraph of a
-component stays and the others are removals.
-
-Values that occur once, which most do, are dropped before anything is joined,
-and no list of candidates is expanded into pairs.
+passages.
+
+Each paragraph has one MinHash value per band.  Paragraphs with equal shingles
+are one node; different ones that share a value are linked when the exact
+Jaccard similarity of their shingles is high enough, in the way that near
+copies of texts are: with a leader first, and those that differ from it with
+each other.  Nodes form components; the first document of a component keeps
+its paragraph and the others are removals.
+
+Values that occur in one document only, which most do, are dropped before
+anything is joined.
 """
 
 from __future__ import annotations
@@ -24,7 +27,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from citeflow.llm.near_copies import LEAST_SIMILARITY, confirmed_links
 from citeflow.llm.shingles import Words, batches, mix
 from citeflow.operators.graph import component_labels
 from citeflow.session import durable
@@ -34,7 +39,10 @@ PARAGRAPH_WORDS = 32
 PARAGRAPH_SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 #: Neighbouring words of which one begins a paragraph.
 START_WORDS = 19
-SIMILARITY = 0.8
+#: The similarity from which near copies are linked.
+SIMILARITY = LEAST_SIMILARITY / 100
+#: Paragraphs in a block; they are far smaller than texts.
+BLOCK_PARAGRAPHS = 20_000
 #: Wanted chance that two paragraphs of just that similarity become candidates.
 RECALL = 0.95
 
@@ -126,25 +134,25 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     return digests.join(first, "digest").where("doc_id != kept_doc_id").select("doc_id", "n_words", "end", "kept_doc_id")
 
 
-def candidate_paragraphs(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """(doc_id, word, first_doc, first_word): paragraphs and the first one that shares a value, in another document.
+def in_several_documents(posted: DataFrame) -> DataFrame:
+    """The postings whose value more than one document has."""
+    same = Window.partitionBy("value")
+    ends = posted.select("*", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last"))
+    return ends.where("first < last").drop("first", "last")
 
-    Exact copies of a text are left out; they would only repeat its paragraphs.
-    """
-    posted = postings(docs)
-    shared = posted.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("value")
-    hits = durable(posted.join(shared, "value").join(copies.select("doc_id"), "doc_id", "left_anti"))
-    first = hits.groupBy("value").agg(F.min(F.struct("doc_id", "word")).alias("first"))
-    return (
-        hits.join(first, "value")
-        .where(F.col("doc_id") != F.col("first.doc_id"))
-        .select("doc_id", "word", F.col("first.doc_id").alias("first_doc"), F.col("first.word").alias("first_word"))
-        .distinct()
-    )
+
+def similar_paragraphs(hits: DataFrame, contents: DataFrame) -> DataFrame:
+    """Links (a, b) between the digests of different paragraphs that share a value and are alike."""
+    valued = hits.join(contents.select("doc_id", "word", "digest"), ["doc_id", "word"]).select("value", "digest").distinct()
+    leaders = valued.groupBy("value").agg(F.min("digest").alias("leader"), F.max("digest").alias("last")).where("leader < last")
+    groups = durable(valued.join(leaders, "value").select("leader", F.col("digest").alias("member")).distinct())
+    sets = contents.join(groups.select(F.col("member").alias("digest")).distinct(), "digest", "left_semi")
+    sets = durable(sets.groupBy(F.col("digest").alias("member")).agg(F.first("hashes").alias("hashes")))
+    return confirmed_links(groups, sets, BLOCK_PARAGRAPHS)
 
 
 def paragraph_contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, word, start, end, hashes) of the wanted paragraphs: code points and shingles."""
+    """(doc_id, word, start, end, hashes, digest) of the wanted paragraphs: code points and distinct shingles."""
     listed = wanted.groupBy("doc_id").agg(F.sort_array(F.collect_set("word")).alias("paragraphs"))  # at most one per word of the text
 
     def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,12 +167,12 @@ def paragraph_contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     base = words.text_starts[i]
                     for word in frame["paragraphs"].iat[first + i]:
                         a, b = words.bounds[i] + word, words.bounds[i] + word + PARAGRAPH_WORDS - 1
-                        own = short[bounds[i] + word : bounds[i] + word + PARAGRAPH_SHINGLES]
+                        own = np.unique(short[bounds[i] + word : bounds[i] + word + PARAGRAPH_SHINGLES])
                         rows.append((frame["doc_id"].iat[first + i], word, begins[words.starts[a] - base] - 1, begins[words.ends[b] - base - 1], own))
             yield pd.DataFrame(rows, columns=["doc_id", "word", "start", "end", "hashes"])
 
     texts = docs.select("doc_id", "text").join(listed, "doc_id")
-    return texts.mapInPandas(read, "doc_id long, word int, start int, end int, hashes array<int>")
+    return texts.mapInPandas(read, "doc_id long, word int, start int, end int, hashes array<int>").withColumn("digest", F.xxhash64("hashes"))
 
 
 def find_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -177,16 +185,14 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     copies = durable(exact_copies(docs))
-    pairs = durable(candidate_paragraphs(docs, copies))
-    firsts = pairs.select(F.col("first_doc").alias("doc_id"), F.col("first_word").alias("word"))
-    contents = durable(paragraph_contents(docs, pairs.select("doc_id", "word").unionByName(firsts)))
-    leading = contents.select(F.col("doc_id").alias("first_doc"), F.col("word").alias("first_word"), F.col("hashes").alias("leading"))
-    common = F.size(F.array_intersect("hashes", "leading"))
-    alike = common >= SIMILARITY * (F.size(F.array_distinct("hashes")) + F.size(F.array_distinct("leading")) - common)
-    node, first_node = F.xxhash64("doc_id", "word"), F.xxhash64("first_doc", "first_word")
-    links = pairs.join(contents, ["doc_id", "word"]).join(leading, ["first_doc", "first_word"]).where(alike)
-    components = durable(component_labels(links.select(node.alias("a"), first_node.alias("b"))))
-    placed = contents.select("doc_id", "start", "end", node.alias("node")).join(components, "node")
+    # Exact copies of a text would only repeat its paragraphs.
+    others = in_several_documents(postings(docs)).join(copies.select("doc_id"), "doc_id", "left_anti")
+    hits = durable(in_several_documents(others))
+    contents = durable(paragraph_contents(docs, hits.select("doc_id", "word")))
+    components = durable(component_labels(similar_paragraphs(hits, contents)))
+    placed = contents.join(components, contents["digest"] == components["node"], "left").select(
+        "doc_id", "start", "end", F.coalesce("component", "digest").alias("component")
+    )
     kept = placed.groupBy("component").agg(F.min("doc_id").alias("kept_doc_id"))
     removed = placed.join(kept, "component").where(F.col("doc_id") != F.col("kept_doc_id"))
 

@@ -188,6 +188,18 @@ def test_passages_without_capitals_or_punctuation(spark):
     assert {(r["doc_id"], r["kept_doc_id"]) for r in found} == {(2 * i + 1, 2 * i) for i in range(40)}
 
 
+def test_passages_whose_first_document_differs(spark):
+    """Copies are linked with each other also where the first paragraph with their value is another one."""
+    draw = random.Random(9)
+    rows = []
+    for i in range(0, 80, 4):
+        shared = ["Here"] + [draw.choice(WORDS) + str(draw.randint(0, 99)) for _ in range(49)]
+        changed = [w if k % 16 != 8 else "changed" for k, w in enumerate(shared)]
+        rows += [(i + k, " ".join([f"a{i + k}x{n}" for n in range(40)] + (shared if k else changed) + [f"b{i + k}x{n}" for n in range(40)])) for k in range(4)]
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["kept_doc_id"]) for r in found} >= {(i + k, i + 1) for i in range(0, 80, 4) for k in (2, 3)}
+
+
 def test_packing_holds_every_token_once(odd_docs):
     path = tokenizer_file("word_bpe_49k.json")
     public = Tokenizer.from_file(path)

@@ -1,12 +1,12 @@
-"""Exact per-group ranking that stays balanced when one group is huge.
+"""Exact ranking that stays balanced when one group is huge.
 
 A plain `row_number()` over `Window.partitionBy(group)` sends every row of a
 group to one task.  When one author holds a third of all rows, that task
-holds a third of the data.  Groups above a size threshold are therefore
-range-partitioned on the group and sort keys together, so a hot group is
-spread over many slices in order; each slice numbers its own rows, and a
-small table of slice sizes gives each slice's offset within its group.
-Ordinary groups take the plain window.
+holds a third of the data.  Here rows are range-partitioned on the group and
+sort keys together, so groups of any size are spread over slices in order.
+Each row knows its position in its slice, and a small table with one row per
+slice of each group says where the group begins there and how many of its rows
+lie in earlier slices.
 """
 
 from __future__ import annotations
@@ -18,66 +18,33 @@ from pyspark.sql import functions as F
 
 from citeflow.session import durable
 
+#: `monotonically_increasing_id` has the partition above these bits and the row's position below.
+_POSITION_BITS = 33
 
-# A group with more rows than this is ranked in slices over many tasks.
-HOT_GROUP_ROWS = 1_000_000
-# Hot group keys are broadcast when there are at most this many of them.
-MAX_BROADCAST_KEYS = 100_000
 
+def _sliced(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The rows sorted by group and `order`, with their `_slice` and their position `_pos` in it."""
+    row = F.col("_row")
+    placed = df.orderBy(*group_cols, *order).withColumn("_row", F.monotonically_increasing_id())
+    # Written once, so that both uses see the same slice of every row.
+    return durable(
+        placed.withColumn("_slice", F.shiftright(row, _POSITION_BITS)).withColumn("_pos", row.bitwiseAND((1 << _POSITION_BITS) - 1)).drop("_row")
+    )
 
-def rank_within(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order: Sequence[Column],
-    rank_col: str = "rank",
-    hot_group_rows: int = HOT_GROUP_ROWS,
-) -> DataFrame:
-    """Add `rank_col`, 1..n within each group in `order`, with no gaps.
+
+def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Add `rank_col`, 1..n within each group in `order`, with no gaps; without group columns, over all rows.
 
     `order` must be a total order within each group (add a unique tie-break
     key), so the ranks do not depend on partitioning.  Group columns must
-    not be null.  The input is checkpointed once, so the size check and the
-    ranking read the same rows.  Group sizes are counted first (combined
-    map-side); groups
-    up to `hot_group_rows` rows are ranked by a plain window, larger ones in
-    slices.  There are at most total rows / `hot_group_rows` hot groups, so
-    their key list has a proven bound.
+    not be null.
     """
-    keys = list(group_cols)
-    # Materialised once: the size check and the ranking read the same rows.
-    df = durable(df)
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = durable(sizes.where(F.col("_rows") > hot_group_rows).select(*keys))
-    n_hot = hot.count()
-    window = Window.partitionBy(*keys).orderBy(*order)
-    if n_hot == 0:
-        return df.withColumn(rank_col, F.row_number().over(window).cast("long"))
-    hot_keys = F.broadcast(hot) if n_hot <= MAX_BROADCAST_KEYS else hot
-    cold = df.join(hot_keys, keys, "left_anti").withColumn(rank_col, F.row_number().over(window).cast("long"))
-    heavy = _rank_in_slices(df.join(hot_keys, keys, "left_semi"), keys, order, rank_col)
-    return cold.unionByName(heavy)
-
-
-def _rank_in_slices(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], rank_col: str) -> DataFrame:
-    """Ranks for very large groups: a global sort splits each group over many
-    slices in order; each slice numbers its rows and a small table of slice
-    sizes gives its offset within the group."""
-    group = [F.col(c) for c in group_cols]
-    # Checkpointed so both uses below see the same slice of every row.
-    sliced = durable(df.orderBy(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    local = sliced.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy(*group_cols, "_slice").orderBy(*order))
-    )
-    sizes = sliced.groupBy(*group_cols, "_slice").agg(F.count("*").alias("_n"))
-    earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *group_cols, "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    )
-    return (
-        local.join(offsets, [*group_cols, "_slice"])
-        .withColumn(rank_col, (F.col("_pos") + F.col("_before")).cast("long"))
-        .drop("_slice", "_pos", "_before")
-    )
+    keys = [*group_cols, "_slice"]
+    sliced = _sliced(df, group_cols, order)
+    parts = sliced.groupBy(*keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*(group_cols or [F.lit(0)])).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(*keys, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return sliced.join(offsets, keys).select(*df.columns, (F.col("_pos") + F.col("_offset")).cast("long").alias(rank_col))
 
 
 def max_before(
@@ -93,19 +60,13 @@ def max_before(
     slice scans its own rows, and the maxima of earlier slices of the same
     group come from a small per-slice table.
     """
-    group = [F.col(c) for c in group_cols]
-    # Checkpointed so both uses below see the same slice of every row.
-    sliced = durable(df.orderBy(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    inside = Window.partitionBy(*group_cols, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    sliced = _sliced(df, group_cols, order)
+    inside = Window.partitionBy(*group_cols, "_slice").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local", F.max(value_col).over(inside))
     per_slice = sliced.groupBy(*group_cols, "_slice").agg(F.max(value_col).alias("_m"))
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_slice.select(*group_cols, "_slice", F.max("_m").over(earlier).alias("_prior"))
-    return (
-        local.join(offsets, [*group_cols, "_slice"])
-        .withColumn(out_col, F.greatest("_local", "_prior"))
-        .drop("_slice", "_local", "_prior")
-    )
+    return local.join(offsets, [*group_cols, "_slice"]).select(*df.columns, F.greatest("_local", "_prior").alias(out_col))
 
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:

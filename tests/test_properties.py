@@ -52,13 +52,14 @@ def test_ranks_do_not_depend_on_partitioning(spark):
     order = [F.desc("w"), F.asc("id")]
     want = None
     for parts in (1, 3, 11):
-        for threshold in (100, 10_000):  # the hot group sliced, or every group by plain window
-            got = rows(rank_within(df.repartition(parts), ["g"], order, hot_group_rows=threshold), "g", "id", "rank")
-            want = want or got
-            assert got == want
+        got = rows(rank_within(df.repartition(parts), ["g"], order), "g", "id", "rank")
+        want = want or got
+        assert got == want
     hot = sorted((r for r in data if r[0] == "hot"), key=lambda r: (-r[2], r[1]))
     got_hot = {i: k for g, i, k in want if g == "hot"}
     assert [got_hot[r[1]] for r in hot] == list(range(1, 501))
+    over_all = dict(rows(rank_within(df.withColumn("key", F.concat_ws(":", "g", "id")), [], [F.desc("w"), F.asc("id"), F.asc("g")]), "key", "rank"))
+    assert over_all == {f"{g}:{i}": n + 1 for n, (g, i, _) in enumerate(sorted(data, key=lambda r: (-r[2], r[1], r[0])))}
 
 
 def test_matcher_is_symmetric_and_accurate(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeflow.llm import bpe, exact_copies, near_copies, packing, passages, personal_data, repeated_lines, secret_scan, toxicity
+from citeflow.llm import bin_completion, bpe, exact_copies, near_copies, packing, passages, personal_data, repeated_lines, resampling, secret_scan, toxicity
 from citeflow.llm.tokenizer_files import tokenizer_file
 
 
@@ -55,3 +55,13 @@ def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that repeat one in another document, and where they stay."""
     return passages.find_repeated_passages(_documents(spark, folder))
+
+
+def whole_document_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in as few sequences of 1024 tokens as possible, cutting longer ones only."""
+    return bin_completion.pack_whole_documents(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and the tenth drawn for that."""
+    return resampling.resample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -94,7 +94,7 @@ def _normaliser(casefold: bool, squash: bool):
             if v is None:
                 return None
             text = unicodedata.normalize("NFC", v)
-            text = text.casefold() if casefold else text.lower()
+            text = unicodedata.normalize("NFC", text.casefold()) if casefold else text.lower()  # folding can take letters apart
             return " ".join(text.split()) if squash else text.strip()
 
         return s.map(one)
@@ -105,7 +105,7 @@ def _normaliser(casefold: bool, squash: bool):
 # Spark has no Unicode normalisation; these two small Arrow-batched helpers
 # give the normal forms name matching needs.
 name_key = F.pandas_udf(_normaliser(casefold=True, squash=True), T.StringType())
-name_key.__doc__ = "NFC, full case folding, trimmed, inner white space runs squashed to one space."
+name_key.__doc__ = "NFC, full case folding, NFC again, trimmed, inner white space runs squashed to one space."
 
 spelling_key = F.pandas_udf(_normaliser(casefold=False, squash=False), T.StringType())
 spelling_key.__doc__ = "NFC, lower case, trimmed."

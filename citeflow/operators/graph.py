@@ -59,6 +59,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         .repartition(parts, "id")
         .persist()
     )
+    first_ranks = ranks
     dangling = ranks.where("sink").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     state = RoundState()
     while True:  # every round shrinks the error by the damping factor
@@ -84,6 +85,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         ranks = updated.select("id", "sink", "rank")
         if change < tolerance:
             weighted.unpersist()
+            first_ranks.unpersist()
             return ranks.select("id", "rank")
 
 
@@ -109,7 +111,8 @@ def index_names(nodes: DataFrame) -> DataFrame:
     return durable(nodes.select("name").orderBy("name").withColumn("nid", F.monotonically_increasing_id()))
 
 
-def _to_ids(edges: DataFrame, index: DataFrame) -> DataFrame:
+def to_ids(edges: DataFrame, index: DataFrame) -> DataFrame:
+    """The edges (u, v) with ids from `index` in place of names."""
     by_u = index.select(F.col("name").alias("u"), F.col("nid").alias("a"))
     by_v = index.select(F.col("name").alias("v"), F.col("nid").alias("b"))
     return edges.join(by_u, "u").join(by_v, "v").select(F.col("a").alias("u"), F.col("b").alias("v"))
@@ -152,7 +155,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     joins and shuffles longs rather than strings.
     """
     index = index_names(nodes)
-    labels = component_labels(_to_ids(edges, index).select(F.col("u").alias("a"), F.col("v").alias("b")))
+    labels = component_labels(to_ids(edges, index).select(F.col("u").alias("a"), F.col("v").alias("b")))
     heads = index.select(F.col("nid").alias("component"), F.col("name").alias("head"))
     return (
         index.join(labels, index["nid"] == labels["node"], "left")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.operators import feed as Fd
+from citeflow.operators import request_time
 from citeflow.session import fresh_path
 from citeflow.sinks.tables import VersionedTable
 from citeflow.sources import messages as M
-from citeflow.sources.tables import publications, record_messages
+from citeflow.sources.tables import LOOKUP_REQUESTS, publications, read_table, record_messages
 
 
 def read_publication_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +45,9 @@ def merge_landed_records(spark: SparkSession, folder: str, root: str | None = No
     merged = Fd.merge_feed_into_corpus(corpus, record_messages(spark, folder))
     version = table.commit(merged, ["recid"])
     return table.read(version)
+
+
+def request_time_h_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The h-index that every lookup request would have seen."""
+    records = M.complete_records(record_messages(spark, folder)).select("ts", "recid", "authors", "co_authors", "references")
+    return request_time.request_time_h_index(read_table(spark, folder, LOOKUP_REQUESTS), records)

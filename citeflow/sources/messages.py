@@ -54,10 +54,11 @@ def json_document(value: str = "value") -> Column:
 
     The JSON reader stops after the first value, so the text is read as the
     first of two array elements: anything after the object moves or breaks the
-    second one.
+    second one.  That is the text's own hash, which no text can hold.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(',"#end"]')))
-    alone = (F.try_variant_get(both, "$[1]", "string") == "#end") & F.variant_get(both, "$[2]", "variant").isNull()
+    end = F.hex(F.xxhash64(value))
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(',"'), end, F.lit('"]')))
+    alone = (F.try_variant_get(both, "$[1]", "string") == end) & F.variant_get(both, "$[2]", "variant").isNull()
     return F.when(F.col(value).rlike(r"^[\x20\t\r\n]*\{") & alone, F.variant_get(both, "$[0]", "variant"))
 
 
@@ -77,12 +78,13 @@ def parse_records(messages: DataFrame, value_col: str = "value") -> DataFrame:
     Unreadable messages (null, empty, not a JSON object) keep null fields.
     """
     allow_repeated_keys(messages)
-    parsed = messages.withColumn("_doc", json_document(value_col)).withColumn("readable", F.col("_doc").isNotNull())
-    fields = []
-    for name, key, spark_type, accepted in FIELD_SPECS:
-        expr = _authors(F.col("_doc")) if name == "authors" else _field(F.col("_doc"), key, spark_type, accepted)
-        fields.append(F.when(F.col("readable"), expr).alias(name))
-    return parsed.select(*messages.columns, "readable", *fields)
+
+    def record(doc: Column) -> Column:
+        fields = (_authors(doc) if name == "authors" else _field(doc, key, spark_type, accepted) for name, key, spark_type, accepted in FIELD_SPECS)
+        return F.struct(doc.isNotNull().alias("readable"), *(field.alias(name) for field, name in zip(fields, RECORD_FIELDS, strict=True)))
+
+    # Unnesting keeps the optimiser from parsing a message again for each condition on its fields.
+    return messages.select(*messages.columns, F.inline(F.transform(F.array(json_document(value_col)), record)))
 
 
 def read_publication_messages(messages: DataFrame) -> DataFrame:

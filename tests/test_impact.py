@@ -51,6 +51,8 @@ LINES = {
     '{"recid": 1} xyz': False,
     '{"recid": 1}{"recid": 2}': False,
     '{"recid": 1},"#end"': False,
+    '{"recid": 1},"#end"]': False,
+    '{"recid": 1},"end"],[': False,
     '{"recid": 1}],[{"recid": 2}': False,
     '\t\n {"recid": 1}': True,
     '{"recid": 1, "recid": 1}': True,

@@ -49,7 +49,7 @@ def test_spelling_suggestions_match_brute_force(spark, folder):
 
 def test_name_resolution_matches_brute_force(spark, folder):
     def key(s):
-        return " ".join(unicodedata.normalize("NFC", s).casefold().split())
+        return " ".join(unicodedata.normalize("NFC", unicodedata.normalize("NFC", s).casefold()).split())
 
     stored = {r["author"] for r in table(spark, folder, "h_index_store")}
     asked = Counter(r["author"] for r in table(spark, folder, "lookup_requests") if r["author"] is not None)
@@ -101,3 +101,11 @@ def test_api_documents_match_per_request_answers(spark, folder):
             for r in sorted(store.get(req["author"], []), key=lambda r: r["cited_id"])
         ]
         assert got[req["request_id"]] == {"author": want}
+
+
+def test_names_that_case_folding_takes_apart_still_match(spark):
+    """Made-up names whose folded letters carry their accents separately."""
+    from citeflow.functions.scalar import name_key
+
+    keys = spark.createDataFrame([("\u01f0\u0323",), ("J\u0323\u030c",)], "name string").select(name_key("name").alias("key")).distinct()
+    assert keys.count() == 1

@@ -16,15 +16,16 @@ Pieces are then dealt to the places of their length, by number.
 
 from __future__ import annotations
 
+import json
 import re
-import string
 import zlib
-from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,6 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from citeflow.llm.documents import map_texts
-from citeflow.llm.tokenizer_files import Memo
 from citeflow.session import durable
 
 SEQUENCE_TOKENS = 1024
@@ -41,45 +41,49 @@ END_TOKEN = 2
 #: Fillings tried beyond the first packing, in search of one with fewer sequences.
 SEARCH_STEPS = 1000
 
-#: A word with the blank before it, or white space that belongs to no word.
-CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
-#: White space on which Unicode tables could disagree; such texts are encoded in one go.
-UNUSUAL_SPACE = re.compile(r"[^\S \n]")
-#: Symbols that may follow a word's letters; an apostrophe may start a contraction.
-_WORD_ENDS = string.punctuation.replace("'", "")
+#: Texts on whose letters and white space all Unicode tables agree.
+PLAIN = re.compile("[\t\n -~À-ɏ]*")
+#: White space too long for the faster encoder's stack.
+LONG_BLANK = re.compile(r"\s{1000}")
+#: How words split off in byte-level vocabularies of this kind.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Such vocabularies write bytes that are visible Latin-1 characters as these, and the others, in order, as the characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {chr(byte): byte for byte in _VISIBLE} | {chr(256 + i): byte for i, byte in enumerate(sorted(set(range(256)) - _VISIBLE))}
+
+
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """Token bytes to id, if the vocabulary is numbered in the order of its merges; else None."""
+    parsed = json.loads(definition)
+    vocabulary = parsed["model"]["vocab"]
+    merged = [vocabulary["".join(merge if isinstance(merge, list) else merge.split(" "))] for merge in parsed["model"]["merges"]]
+    if merged != sorted(merged):
+        return None
+    special = {token["content"] for token in parsed["added_tokens"]}
+    return {bytes(map(_BYTES.__getitem__, token)): rank for token, rank in vocabulary.items() if token not in special}
 
 
 class ByteTokenizer:
-    """Token ids of texts by a byte-level tokenizer, remembering each word's.
+    """Token ids of texts by a byte-level tokenizer, given its definition and merge ranks.
 
-    Its tokens never span the place before a word's blank, so a text's ids are
-    those of its words in order.
+    With ranks, plain texts go through a faster encoder with the same vocabulary.
     """
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.parts = Memo(self._encode)
-        self.words = Memo(self._word)
-
-    def _encode(self, text: str) -> bytes:
-        letters = text.removeprefix(" ")
-        if letters.isascii() and letters.isalpha():  # one word for the model, where Ġ stands for the blank
-            return array("I", [token.id for token in self.tokenizer.model.tokenize(text.replace(" ", "Ġ"))]).tobytes()
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        start = word.rstrip(_WORD_ENDS)
-        letters = start.removeprefix(" ")
-        if start != word and letters.isascii() and letters.isalpha():
-            return self.parts[start] + self.parts[word[len(start) :]]
-        return self.parts[word]
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
+        self.definition = definition
+        self.fast = ranks and tiktoken.Encoding("fast", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        if UNUSUAL_SPACE.search(text):
-            return self._encode(text)
-        return b"".join(map(self.words.__getitem__, CHUNK.findall(text)))
+        plain = self.fast and PLAIN.fullmatch(text) and not LONG_BLANK.search(text)
+        ids = self.fast.encode_ordinary(text) if plain else self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
 
 
 def least_sequences(counts: dict[int, int], capacity: int) -> int:
@@ -223,11 +227,12 @@ def pack_whole_documents(docs: DataFrame, tokenizer_path: str, capacity: int = S
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())  # a vocabulary: a few megabytes at any corpus size
+        definition = file.read()
+    vocabulary = spark.sparkContext.broadcast((definition, merge_ranks(definition)))  # a few megabytes at any corpus size
     end = np.array([END_TOKEN], dtype="<u4").tobytes()
 
     def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, seen, task = ByteTokenizer(definition.value), Counter(), TaskContext.get().partitionId()
+        tokenizer, seen, task = ByteTokenizer(*vocabulary.value), Counter(), TaskContext.get().partitionId()
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):

@@ -8,13 +8,14 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
-from citeflow.llm.bin_completion import ByteTokenizer, complete_bins, least_sequences, pack_whole_documents
+from citeflow.llm.bin_completion import ByteTokenizer, complete_bins, least_sequences, merge_ranks, pack_whole_documents
 from citeflow.llm.tokenizer_files import tokenizer_file
 
 #: Made-up texts: unusual white space, contractions, symbols, other scripts, and words that no vocabulary has.
 ODD_TEXTS = [
     None, "", " ", "a", "  two  blanks ", "it's Bob's; don't!", "tabs\tand\r\nlines\n\n end", "naïve café é", "日本語 テキスト", "x y z\x1cw\x85v",
     "<|endoftext|>", "a,b.c  ,d \n e", "İstanbul'da ", "🙂🙂 ‍", "1234 5.6e7", "q" * 3000, "word " * 3000,
+    "blank" + " " * 100_000, "\n" * 100_000,
 ]
 
 
@@ -55,11 +56,13 @@ def test_small_cases_are_packed_optimally():
 def test_ids_are_the_tokenizers():
     path = tokenizer_file("byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
-        own = ByteTokenizer(file.read())
+        definition = file.read()
+    own = ByteTokenizer(definition, merge_ranks(definition))
+    assert own.fast
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     draw = random.Random(5)
-    signs = "ab Z é's\n\t.,!-' \x1f1२İß日́ "
+    signs = "ab Z éŁ's\n\t.,!-' \x1f1२İß日́ "
     texts = [t for t in ODD_TEXTS if t is not None] + ["".join(draw.choice(signs) for _ in range(draw.randint(1, 30))) for _ in range(3000)]
     for text in texts:
         assert np.frombuffer(own.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)

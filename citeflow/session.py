@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FOLDERS: dict[int, str] = {}
 
+#: Whether a query's shuffle files are removed as soon as it ends.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "citeflow", master: str | None = None, **conf: str) -> SparkSession:
     """A session with the settings these jobs are tuned for."""
@@ -65,10 +68,18 @@ def durable(df: DataFrame) -> DataFrame:
 
     Used where a later step reads the same rows twice and must see exactly
     the same rows both times, or to keep iterative plans short.  Survives the
-    loss of executors, unlike a local checkpoint.
+    loss of executors, unlike a local checkpoint.  Nothing needs the shuffle
+    files behind the written rows any more, so they are removed at once: a job
+    of many steps takes the disk space of its largest step only.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a query is bound to the setting when it is built
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 class RoundState:

@@ -18,7 +18,7 @@ from citeflow.llm.native import let
 
 SHINGLE_WORDS = 5
 #: One in this many shingle hashes is kept.
-SCALE = 8
+SCALE = 2
 #: Hashes are compared by 32 bits.
 HASH_RANGE = 1 << 32
 

@@ -20,24 +20,44 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, b: a + b)
 
 
-def running_sums(values: Column) -> Column:
+def running_sums(values: Column, levels: int = 3) -> Column:
     """The sums of an integer array's first 1, 2, ... elements.
 
-    Sums of whole blocks come first, so that a text with very many matches
-    doesn't cost the square of their number.
+    Whole blocks are summed first, and blocks of blocks before them, so the
+    work per element stays the same up to _BLOCK ** levels elements.
     """
 
+    def within(values: Column, start: Column | int, i: Column) -> Column:
+        return total(F.slice(values, start + F.lit(1), i - start + 1))
+
     def by_block(values: Column) -> Column:
         last = F.floor((F.size(values) - 1) / _BLOCK).cast("int")
         blocks = F.transform(F.sequence(F.lit(0), last), lambda b: total(F.slice(values, b * _BLOCK + 1, F.lit(_BLOCK))))
-        return let(blocks, lambda sums: F.transform(values, lambda _, i: _up_to(values, sums, i)))
 
+        def add(done: Column) -> Column:
+            def sum_to(_, i: Column) -> Column:
+                block = F.floor(i / _BLOCK).cast("int")
+                return F.coalesce(F.get(done, block - 1), F.lit(0)) + within(values, block * _BLOCK, i)
+
+            return F.transform(values, sum_to)
+
+        return let(running_sums(blocks, levels - 1), add)
+
+    if levels == 1:
+        return let(values, lambda v: F.transform(v, lambda _, i: within(v, F.lit(0), i)))
     return let(values, lambda v: F.when(F.size(v) > 0, by_block(v)).otherwise(F.slice(v, 1, 0)))
 
 
-def _up_to(values: Column, blocks: Column, i: Column) -> Column:
-    block = F.floor(i / _BLOCK).cast("int")
-    return total(F.slice(blocks, F.lit(1), block)) + total(F.slice(values, block * _BLOCK + 1, i - block * _BLOCK + 1))
+def replace_matches(text: Column, pattern: str, written: Callable[[Column], Column], group: int = 0) -> Column:
+    """The text with `written(match)` in place of every match, where `match` has the whole `text` and its group as `token`."""
+
+    def replaced(text: Column) -> Column:
+        whole, tokens = (F.regexp_extract_all(text, F.lit(pattern), F.lit(n)) for n in (0, group))
+        found = F.transform(F.arrays_zip(whole.alias("text"), tokens.alias("token")), written)
+        # The text after the last match has none beside it.
+        return F.array_join(F.zip_with(F.split(text, pattern, -1), found, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+
+    return let(text, lambda text: F.when(text.rlike(pattern), replaced(text)).otherwise(text))
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:

@@ -61,7 +61,7 @@ class WordTokenizer:
 
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(_WORD_ENDS)
-        if not letters.isalpha():
+        if not letters.lower().isalpha():  # lower-casing can add marks, which join the symbols
             return self._encode(word)
         return self.parts[letters.lower() if letters.isascii() else letters] + (self.parts[word[len(letters) :]] if len(letters) < len(word) else b"")
 

@@ -1,19 +1,15 @@
 """Repeated runs of lines, found by winnowing.
 
-Each text is its sequence of non-blank lines' hashes.  Every pair of
-neighbouring lines has a hash, and of each WINDOW neighbouring pair hashes the
-smallest is a fingerprint, so any two equal runs of at least
-WINDOW + 1 lines have a fingerprint in common.  Each fingerprint is joined
-with its first position in the corpus; along the diagonal that this match
-lies on, matching lines are extended both ways, and the lines of the later run
-are deleted.
-
-Everything is built from Spark's own functions.  A fingerprint's positions are
-joined with one first position and never with each other, so a line pair that
-a third of all documents have costs one row per document.
-
-Limit: where the two lines at an edge of a repeated run first occur elsewhere
-without the rest of the run, the run's outermost line can stay.
+Each text is its sequence of non-blank lines' hashes.  In every LEAST_LINES
+neighbouring lines the smallest hash is a fingerprint, so two equal runs of
+that many lines have a fingerprint in common.  Lines around fingerprints that
+occur once are done with.  Around the others, matches are extended to runs of
+LEAST_LINES lines on either side, and each run is compared with its first
+occurrence in the corpus.  Longer repeated runs are made of such runs.
+
+Everything is built from Spark's own functions.  Runs meet their first
+occurrence and never each other, so one that a third of all documents have
+costs one row per document, and a text's cost grows with its lines only.
 """
 
 from __future__ import annotations
@@ -21,74 +17,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.llm.native import let
 from citeflow.session import durable
 
-WINDOW = 2
-
+#: Shorter repeats stay.
+LEAST_LINES = 3
 
-def line_hashes(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_lines, numbers, lines): non-blank lines' numbers from 0, and their hashes."""
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line, i: F.struct(i.alias("number"), F.trim(line).alias("line")))
-    kept = docs.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"), F.filter(lines, lambda x: x["line"] != "").alias("kept"))
-    return kept.select("doc_id", "n_lines", F.col("kept.number").alias("numbers"), F.transform("kept.line", lambda x: F.xxhash64(x)).alias("lines"))
 
+def line_runs(docs: DataFrame, least_lines: int = LEAST_LINES) -> DataFrame:
+    """(doc_id, at, mark, run, numbers): every run of `least_lines` non-blank lines, with its fingerprint, hash and line numbers."""
+    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("number"), F.trim(line).alias("line")))
+    kept = docs.select("doc_id", F.filter(lines, lambda x: x["line"] != "").alias("kept"))
+    hashed = kept.select("doc_id", F.col("kept.number").alias("numbers"), F.transform("kept.line", lambda x: F.xxhash64(x)).alias("lines"))
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """(doc_id, at, mark): positions whose pair hash is the smallest of some window."""
+    def run(i):
+        own = [F.col("lines")[i + k] for k in range(least_lines)]
+        return F.struct(F.least(*own).alias("mark"), F.xxhash64(*own).alias("run"), F.slice("numbers", i + 1, F.lit(least_lines)).alias("numbers"))
 
-    def minima(pairs):
-        def smallest_nearby(value, i):
-            before = F.exists(F.slice(pairs, F.greatest(i - WINDOW + 2, F.lit(1)), F.least(i, F.lit(WINDOW - 1))), lambda other: other < value)
-            after = F.exists(F.slice(pairs, i + 2, F.lit(WINDOW - 1)), lambda other: other < value)
-            return F.when(~before | ~after, F.struct(i.alias("at"), value.alias("mark")))
+    runs = F.transform(F.sequence(F.lit(0), F.size("lines") - least_lines), run)
+    return hashed.where(F.size("lines") >= least_lines).select("doc_id", F.posexplode(runs).alias("at", "found")).select("doc_id", "at", "found.*")
 
-        return F.filter(F.transform(pairs, smallest_nearby), lambda x: x.isNotNull())
 
-    pairs = let(F.col("lines"), lambda h: F.transform(F.sequence(F.lit(0), F.size(h) - 2), lambda i: F.xxhash64(h[i], h[i + 1])))
-    return lines.where(F.size("lines") >= 2).select("doc_id", F.inline(let(pairs, minima)))
-
-
-def find_repeated_lines(docs: DataFrame) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, least_lines: int = LEAST_LINES) -> DataFrame:
     """One row per document: how many lines it has, and which repeat an earlier run.
 
-    "Earlier" is by doc_id, then by line.  `deleted_lines` are line numbers from
-    0.  Lines are compared without leading and trailing blanks, and blank lines
+    A line is deleted if it lies in a run of at least `least_lines` lines that
+    begins earlier too, by doc_id and then by line.  The two may overlap: of many
+    equal lines, the first stays.  `deleted_lines` are line numbers from 0.
+    Lines are compared without leading and trailing blanks, and blank lines
     neither count nor break a run.  A null text counts as one empty line.  Rows
     with a null id repeat nothing and keep all lines; of rows that repeat an
     id, each is matched on its own and they share what is deleted.  Other
     columns are ignored.
     """
-    lines = durable(line_hashes(docs))
-    known = lines.where("doc_id is not null")
-    marks = fingerprints(known)
-    first = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Each diagonal of two texts is compared once, however many fingerprints lie on it.
-    diagonals = (
-        marks.join(first, "mark")
-        .where("first.doc_id < doc_id or (first.doc_id = doc_id and first.at < at)")
-        .select("doc_id", F.col("first.doc_id").alias("first_doc"), (F.col("at") - F.col("first.at")).alias("shift"))
-        .distinct()
-    )
-    earlier = known.select(F.col("doc_id").alias("first_doc"), F.col("lines").alias("first_lines"))
-
-    def repeated(equal):
-        """Positions of equal lines with an equal neighbour."""
-
-        def has_equal_neighbour(i):
-            return F.coalesce(F.get(equal, i - 1), F.lit(False)) | F.coalesce(F.get(equal, i + 1), F.lit(False))
-
-        return F.filter(F.transform(equal, lambda same, i: F.when(same & has_equal_neighbour(i), i)), lambda i: i.isNotNull())
-
-    same = F.transform("lines", lambda h, i: F.coalesce(h == F.get(F.col("first_lines"), i - F.col("shift")), F.lit(False)))
-    deleted = (
-        diagonals.join(known.select("doc_id", "numbers", "lines"), "doc_id")
-        .join(earlier, "first_doc")
-        .select("doc_id", F.explode(F.transform(let(same, repeated), lambda i: F.col("numbers")[i])).alias("number"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("number")).alias("deleted_lines"))  # at most the text's lines
-    )
+    runs = durable(line_runs(docs.where("doc_id is not null and text is not null"), least_lines))
+    shared = runs.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
+    place = F.struct("doc_id", "at")
+    first = runs.join(shared, "mark", "left_semi").groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    later = runs.join(first.select("run", "first"), "run").where(place > F.col("first"))
+    deleted = later.groupBy("doc_id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("numbers")))).alias("deleted_lines"))  # a few per line of the text
     none = F.expr("cast(array() as array<int>)")
-    return lines.select("doc_id", "n_lines").join(deleted, "doc_id", "left").select(
+    counted = docs.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"))
+    return counted.join(deleted, "doc_id", "left").select(
         "doc_id", "n_lines", F.coalesce(F.size("deleted_lines"), F.lit(0)).alias("n_deleted"), F.coalesce("deleted_lines", none).alias("deleted_lines")
     )

@@ -1,25 +1,30 @@
 """Secrets in texts: known forms, and strings that look random.
 
 Three patterns find secrets of known form.  Any other long run of code
-characters is put to a battery of randomness tests for the encoding its
+characters is put to a battery of randomness tests for the encoding that its
 characters suggest: its symbols should be spread evenly over the alphabet (the
-chi-squared statistic), high and low symbols should alternate as often as
-chance has it (the runs test), and neighbours should not predict each other
-(serial correlation).  Ordinary words repeat letters, so the evenness that a
-run of ordinary text of the same length would show by chance gives each
-candidate a p-value, and the Benjamini-Hochberg procedure bounds the share of
-false finds among a text's candidates.  Short strings carry little evidence
-and need to be more even than long ones.
+chi-squared test), high and low symbols should alternate as often as chance has
+it (the runs test), and neighbours should not predict each other (serial
+correlation).
+
+A string that passes can still be ordinary text, the shorter the likelier.
+So its symbols are also weighed against those of words, names and numbers: the
+ratio of both likelihoods bounds the chance that such text looks this random,
+and the Benjamini-Hochberg procedure bounds the share of false finds among a
+text's candidates.
 
 Everything is built from Spark's own functions and needs no shuffle.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.llm.native import let, matches, total
+from citeflow.llm.native import let, matches, replace_matches, total
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
@@ -31,37 +36,58 @@ KINDS = ("assign", "access", "hex", "random")
 LEAST_ASSIGNED = 12
 FALSE_DISCOVERIES = 0.01
 
-#: Symbols in numeric order for each encoding.
-HEX_SYMBOLS = "0123456789abcdef"
-BASE32_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-BASE64_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
-
-#: Chance that two letters of ordinary text are equal, and how that varies with one over the root of the length.
-TEXT_COINCIDENCE = 0.066
-TEXT_SPREAD = 0.085
-#: Standard errors beyond which a runs or serial-correlation test rejects randomness.
+#: Characters that suggest an encoding, and its symbols in numeric order; the first that fits counts.
+ENCODINGS = [
+    ("^[0-9a-f]+$", "0123456789abcdef"),
+    ("^[0-9A-F]+$", "0123456789ABCDEF"),
+    ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"),
+]
+
+#: Per cent of the letters a to z in English text.
+LETTER_PERCENT = [8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074]
+#: Chance that in names and numbers a symbol is of the same kind as the one before, and of any one other kind.
+SAME_KIND, OTHER_KIND = 0.85, 0.05
+#: Standard errors beyond which a test rejects randomness; symbol counts of short strings scatter more.
 NOT_RANDOM = 3.3
-
-
-def _tail(z: Column) -> Column:
-    """Probability that a standard normal value exceeds z."""
-    upper = 0.5 * F.exp(-0.717 * F.abs(z) - 0.416 * z * z)
-    return F.when(z > 0, upper).otherwise(1 - upper)
+NOT_EVEN = 6.0
 
 
 def _symbols(token: Column) -> Column:
-    return (
-        F.when(token.rlike("^[0-9a-f]+$"), F.lit(HEX_SYMBOLS))
-        .when(token.rlike("^[A-Z2-7]+$"), F.lit(BASE32_SYMBOLS))
-        .otherwise(F.lit(BASE64_SYMBOLS))
-    )
+    chosen = F.lit(ENCODINGS[-1][1])
+    for pattern, symbols in ENCODINGS[-2::-1]:
+        chosen = F.when(token.rlike(pattern), F.lit(symbols)).otherwise(chosen)
+    return chosen
 
 
-def _repeats(token: Column) -> Column:
-    """Chance that two of the string's symbols are equal: the chi-squared statistic per pair of symbols."""
+def _is_even(token: Column, symbols: Column) -> Column:
+    """Whether the chi-squared test lets the symbols pass as drawn evenly from the alphabet."""
+    n, size = F.length(token).cast("double"), F.length(symbols).cast("double")
     counts = F.transform(F.array_distinct(F.split(token, "")), lambda c: (F.length(token) - F.length(F.replace(token, c))).cast("double"))
-    pairs = F.aggregate(counts, F.lit(0.0), lambda a, c: a + c * (c - 1))
-    return pairs / (F.length(token) * (F.length(token) - 1))
+    statistic = F.aggregate(counts, F.lit(0.0), lambda a, c: a + c * c) * size / n - n
+    return (statistic - (size - 1)) <= NOT_EVEN * F.sqrt(2 * (size - 1))
+
+
+def _chance_in_text(token: Column, symbols: Column) -> Column:
+    """A bound on the chance that ordinary text fits the alphabet's even distribution as well as this string does."""
+    letters = F.array(*(F.lit(math.log(percent / 100)) for percent in LETTER_PERCENT))
+
+    def kind(c: Column) -> Column:
+        return F.when(c.rlike("[a-z]"), 1).when(c.rlike("[A-Z]"), 2).when(c.rlike("[0-9]"), 3).otherwise(4)
+
+    def symbol(c: Column) -> Column:
+        place = F.instr(F.lit("abcdefghijklmnopqrstuvwxyz"), F.lower(c))
+        likely = F.when(place > 0, F.get(letters, place - 1)).otherwise(math.log(1 / 10))
+        return F.struct(kind(c).alias("kind"), likely.alias("likely"))
+
+    def weighed(found: Column) -> Column:
+        following = F.slice(found, F.lit(2), F.size(found) - 1)
+        steps = F.zip_with(found, following, lambda a, b: F.when(a["kind"] == b["kind"], math.log(SAME_KIND)).otherwise(math.log(OTHER_KIND)))
+        in_text = F.aggregate(found, F.lit(0.0), lambda s, x: s + x["likely"]) + F.aggregate(F.slice(steps, F.lit(1), F.size(found) - 1), F.lit(0.0), lambda s, x: s + x)
+        return F.least(F.lit(1.0), F.exp(in_text + F.length(token) * F.log(F.length(symbols).cast("double"))))
+
+    return let(F.transform(F.split(token, ""), symbol), weighed)
 
 
 def _order_is_random(token: Column, symbols: Column) -> Column:
@@ -88,25 +114,44 @@ def _passes(values: Column, mean: Column, n: Column) -> Column:
     return F.coalesce((F.abs(runs - expected) <= NOT_RANDOM * spread) & (F.abs(serial) * F.sqrt(n) <= NOT_RANDOM), F.lit(False))
 
 
-def random_strings(text: Column, known: Column) -> Column:
-    """Spans of code-like runs that pass the battery and overlap no span in `known`."""
-    candidates = F.filter(matches(text, CODE_RUN), lambda m: ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
-    tested = F.transform(
-        candidates,
-        lambda m: F.struct(
-            _tail((TEXT_COINCIDENCE - _repeats(m["token"])) * F.sqrt(F.length(m["token"])) / TEXT_SPREAD).alias("p"),
-            _order_is_random(m["token"], _symbols(m["token"])).alias("random"),
-            m["start"].alias("start"),
-            m["end"].alias("end"),
-        ),
-    )
+def _keep_or(written: Callable[[Column], Column], least: int = 0) -> Callable[[Column], Column]:
+    """What to write for a match: itself, if its token is shorter than `least`."""
+    return lambda match: F.when(F.length(match["token"]) >= least, written(match["text"])).otherwise(match["text"])
 
-    def select(tested: Column) -> Column:
-        ranked = F.array_sort(F.transform(tested, lambda t: t["p"]))
-        passing = F.transform(ranked, lambda p, i: F.when(p <= FALSE_DISCOVERIES * (i + 1) / F.size(ranked), p))
-        return let(F.coalesce(F.array_max(passing), F.lit(-1.0)), lambda limit: F.filter(tested, lambda t: (t["p"] <= limit) & t["random"]))
 
-    return let(tested, select)
+def _without_known(text: Column, written: Callable[[Column], Column]) -> Column:
+    """The text with secrets of known form replaced, one form after the other."""
+    for pattern, group, least in ((ASSIGNMENT, 2, LEAST_ASSIGNED), (ACCESS_KEY, 0, 0), (HEX_KEY, 0, 0)):
+        text = replace_matches(text, pattern, _keep_or(written, least), group)
+    return text
+
+
+def code_runs(text: Column) -> Column:
+    """All code-like runs (start, end, token), and whether each passes the battery as `random`."""
+
+    def test(m: Column) -> Column:
+        def battery(symbols: Column) -> Column:
+            return F.struct(
+                _chance_in_text(m["token"], symbols).alias("p"),
+                (_is_even(m["token"], symbols) & _order_is_random(m["token"], symbols)).alias("random"),
+                m["start"].alias("start"),
+                m["end"].alias("end"),
+                m["token"].alias("token"),
+            )
+
+        return let(_symbols(m["token"]), battery)
+
+    tested = F.transform(matches(text, CODE_RUN), test)
+
+    def limit(chances: Column) -> Column:
+        """The largest chance that the Benjamini-Hochberg procedure accepts."""
+        return F.coalesce(F.array_max(F.transform(chances, lambda p, i: F.when(p <= FALSE_DISCOVERIES * (i + 1) / F.size(chances), p))), F.lit(-1.0))
+
+    def judge(tested: Column) -> Column:
+        most = let(F.array_sort(F.transform(tested, lambda t: t["p"])), limit)
+        return let(most, lambda most: F.transform(tested, lambda t: t.withField("random", (t["p"] <= most) & t["random"])))
+
+    return let(tested, judge)
 
 
 def _span(kind: str, found: Column) -> Column:
@@ -130,7 +175,8 @@ def secrets_in(text: Column) -> Column:
         _span("access", matches(content, ACCESS_KEY)),
         _span("hex", matches(content, HEX_KEY)),
     )
-    return let(known, lambda known: F.struct(known.alias("known"), _span("random", random_strings(content, known)).alias("random")))
+    others = _without_known(content, lambda secret: F.repeat(F.lit(" "), F.length(secret)))  # so that no other span moves
+    return F.struct(known.alias("known"), _span("random", F.filter(let(others, code_runs), lambda m: m["random"])).alias("random"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -146,24 +192,18 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "<secret>") -> DataFrame:
-    """Replace every secret in `text` by a mark; overlapping secrets become one.
+    """Replace every secret in `text` by a mark.
 
-    Texts without secrets, null ones too, stay as they are, and so do all rows
-    and other columns.
+    Of an assignment, its name goes too.  Texts without secrets, null ones too,
+    stay as they are, and so do all rows and other columns.
     """
-    merged = F.aggregate(
-        F.array_sort(F.concat("secrets.known", "secrets.random")),
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
-        lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(
-            F.struct(
-                F.when(s["start"] < done["at"], done["text"]).otherwise(F.concat(done["text"], F.substring("text", done["at"] + 1, s["start"] - done["at"]), F.lit(mark))).alias("text"),
-                s["end"].alias("at"),
-            )
-        ),
-        lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))),
-    )
-    has_secrets = F.size("secrets.known") + F.size("secrets.random") > 0
+
+    def random_replaced(text: Column) -> Column:
+        new = F.transform(code_runs(text), lambda m: F.when(m["random"], mark).otherwise(m["token"]))
+        pieces = F.zip_with(F.split(text, CODE_RUN, -1), new, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+        return F.when(text.rlike(CODE_RUN), F.array_join(pieces, "")).otherwise(text)
+
     # The document travels as one column, so that none of its names can clash.
-    found = docs.select(F.struct("*").alias("document"), "text", secrets_in(F.col("text")).alias("secrets"))
-    clean = F.when(has_secrets, merged).otherwise(F.col("text")).alias("text")
+    found = docs.select(F.struct("*").alias("document"), _without_known(F.col("text"), lambda _: F.lit(mark)).alias("text"))
+    clean = let(F.col("text"), random_replaced).alias("text")
     return found.select(*(clean if name == "text" else F.col("document")[name].alias(name) for name in docs.columns))

@@ -283,7 +283,7 @@ def test_secret_patterns(spark):
 def test_random_strings_and_redaction(spark):
     """Made-up random strings are found; long words and repeated characters are not."""
     draw = random.Random(7)
-    symbols = secret_scan.BASE64_SYMBOLS[:62]
+    symbols = secret_scan.ENCODINGS[-1][1][:62]
     rows = [(i, f"key {''.join(draw.choices(symbols, k=40))} end") for i in range(100)] + [(200, "incomprehensibilitiesandmore " + "z" * 40), (201, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("extra", F.lit(1))
     clean = by_id(secret_scan.redact_secrets(docs))

@@ -41,6 +41,9 @@ COORDINATES = 48
 LEAST_MATCHES = 26
 #: Members in a block; a task compares those of two blocks at most.
 BLOCK_MEMBERS = 4000
+#: Tasks with fewer rows are compared together, up to so many hashes at once.
+SMALL_TASK_ROWS = 32
+HASHES_AT_ONCE = 2_000_000
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _OFFSETS = mix(np.arange(101, COORDINATES + 101, dtype=np.uint64))
@@ -138,21 +141,60 @@ def links_around(block: pd.DataFrame) -> list[tuple[int, int]]:
     return found
 
 
+def links_in_small_tasks(rows: pd.DataFrame, task: np.ndarray) -> list[tuple[int, int]]:
+    """All links of strays within each of many small tasks, found in one go."""
+    sizes = np.array([len(h) for h in rows["hashes"]])
+    flat, owner = np.concatenate(rows["hashes"].tolist()), np.repeat(np.arange(len(rows)), sizes)
+    order = np.lexsort((flat, task[owner]))
+    owner, values = owner[order], flat[order]
+    new = np.append(True, (values[1:] != values[:-1]) | (task[owner[1:]] != task[owner[:-1]]))
+    run, shared = np.cumsum(new), []
+    for step in range(1, SMALL_TASK_ROWS):  # members that have a hash in common lie side by side
+        here = np.flatnonzero(run[step:] == run[:-step])
+        if not len(here):
+            break
+        pair = np.sort(np.stack([owner[here], owner[here + step]]), axis=0)
+        shared.append(pair[0] * len(rows) + pair[1])
+    if not shared:
+        return []
+    pairs, common = np.unique(np.concatenate(shared), return_counts=True)
+    x, y = pairs // len(rows), pairs % len(rows)
+    stray, members = rows["stray"].to_numpy(), rows["member"].to_numpy()
+    alike = (stray[x] | stray[y]) & (100 * common >= LEAST_SIMILARITY * (sizes[x] + sizes[y] - common))
+    return list(zip(members[x[alike]], members[y[alike]], strict=True))
+
+
 def links_by_task(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links of all tasks (leader, low, high) in rows sorted by them; most are far too small for a call of their own."""
-    waiting, task = [], None
+    """Links of all tasks (leader, low, high) in rows sorted by them; most are too small for a call of their own."""
+
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = rows[["leader", "low", "high"]].to_numpy()
+        new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))
+        task, starts = np.cumsum(new) - 1, np.flatnonzero(new)
+        members = np.diff(np.append(starts, len(rows)))
+        found = []
+        for start, n in zip(starts[members >= SMALL_TASK_ROWS], members[members >= SMALL_TASK_ROWS], strict=True):
+            found += links_around(rows.iloc[start : start + n])
+        small = np.flatnonzero(members[task] < SMALL_TASK_ROWS)
+        if len(small):
+            hashes = np.cumsum(rows["hashes"].iloc[small].map(len).to_numpy())
+            part = (hashes // HASHES_AT_ONCE)[np.searchsorted(task[small], task[small])]  # that of the task's first member
+            for own in np.split(small, np.flatnonzero(np.diff(part)) + 1):
+                found += links_in_small_tasks(rows.iloc[own], task[own])
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    waiting: list[pd.DataFrame] = []
     for frame in frames:
-        found, keys = [], frame[["leader", "low", "high"]].to_numpy()
-        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[: len(keys)])
-        for a, b in zip(starts, np.append(starts[1:], len(keys)), strict=True):
-            if waiting and tuple(keys[a]) != task:
-                found += links_around(pd.concat(waiting) if len(waiting) > 1 else waiting[0])
-                waiting = []
-            task = tuple(keys[a])
-            waiting.append(frame.iloc[a:b])
-        yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        if not len(frame):
+            continue
+        keys = frame[["leader", "low", "high"]].to_numpy()
+        last = int(np.argmax((keys == keys[-1]).all(axis=1)))  # the last task can go on in the next frame
+        if last or (waiting and tuple(waiting[-1][["leader", "low", "high"]].iloc[-1]) != tuple(keys[0])):
+            yield linked(pd.concat([*waiting, frame.iloc[:last]], ignore_index=True))
+            waiting = []
+        waiting.append(frame.iloc[last:])
     if waiting:
-        yield pd.DataFrame(links_around(pd.concat(waiting)), columns=["a", "b"], dtype="int64")
+        yield linked(pd.concat(waiting, ignore_index=True))
 
 
 def dealt_members(compared: DataFrame, block_members: int) -> DataFrame:

@@ -157,19 +157,23 @@ def paragraph_contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
+            ids = frame["doc_id"].to_numpy()
             for first, run in batches(frame["text"].tolist()):
                 words = Words(run)
                 shingles, bounds = words.shingles(SHINGLE_WORDS)
-                short = shingles.astype(np.uint32).view(np.int32)
-                for i, data in enumerate(run):
-                    begins = np.cumsum((np.frombuffer(data, dtype=np.uint8) & 0xC0) != 0x80)  # code points up to each byte
-                    base = words.text_starts[i]
-                    for word in frame["paragraphs"].iat[first + i]:
-                        a, b = words.bounds[i] + word, words.bounds[i] + word + PARAGRAPH_WORDS - 1
-                        own = np.unique(short[bounds[i] + word : bounds[i] + word + PARAGRAPH_SHINGLES])
-                        rows.append((frame["doc_id"].iat[first + i], word, begins[words.starts[a] - base] - 1, begins[words.ends[b] - base - 1], own))
-            yield pd.DataFrame(rows, columns=["doc_id", "word", "start", "end", "hashes"])
+                wanted = frame["paragraphs"].iloc[first : first + len(run)]
+                owner = np.repeat(np.arange(len(run)), wanted.map(len))
+                word = np.concatenate(wanted.tolist())
+                data = np.frombuffer(b"\n".join(run) + b"\n", dtype=np.uint8)
+                points = np.append(0, np.cumsum((data & 0xC0) != 0x80))  # code points before each byte
+                begin = words.bounds[owner] + word
+                before = points[words.text_starts[owner]]
+                own = np.sort(shingles.astype(np.uint32).view(np.int32)[(bounds[owner] + word)[:, None] + np.arange(PARAGRAPH_SHINGLES)], axis=1)
+                hashes = list(own)
+                for i in np.flatnonzero((own[:, 1:] == own[:, :-1]).any(axis=1)):
+                    hashes[i] = np.unique(own[i])
+                ends = points[words.ends[begin + PARAGRAPH_WORDS - 1]] - before
+                yield pd.DataFrame({"doc_id": ids[first + owner], "word": word, "start": points[words.starts[begin]] - before, "end": ends, "hashes": hashes})
 
     texts = docs.select("doc_id", "text").join(listed, "doc_id")
     return texts.mapInPandas(read, "doc_id long, word int, start int, end int, hashes array<int>").withColumn("digest", F.xxhash64("hashes"))

@@ -1,4 +1,4 @@
-"""Exact copies, found through an extendible-hash index on shared files.
+"""Exact copies, found by grouping and kept in an extendible-hash index on shared files.
 
 A text's key is its 64-bit hash.  A directory of 2^depth entries maps the
 key's leading bits to buckets; a bucket that would hold more than

@@ -9,10 +9,10 @@ prolific author never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeflow.functions.scalar import is_named, merge_authors, publication_year
+from citeflow.functions.scalar import first_author, is_named, merge_authors, publication_year
 from citeflow.operators.ranking import rank_within, top_n
 from citeflow.operators.records import citation_edges
 
@@ -215,3 +215,28 @@ def dangling_references(pubs: DataFrame, raw: DataFrame) -> DataFrame:
         F.col("n_citing").cast("long"),
         F.coalesce("has_incomplete_record", F.lit(False)).alias("has_incomplete_record"),
     )
+
+
+def author_citation_network(pubs: DataFrame) -> DataFrame:
+    """(citing_author, cited_author, n_citations, n_returned) among first authors.
+
+    Every reference counts, repeats included, for each distinct first author
+    of the cited id.  Both directions of a pair are counted in one row, so how
+    often a citation is returned needs no second pass.  References are summed
+    per author and id before they are joined.
+    """
+    leading = pubs.select("recid", "references", first_author("authors").alias("author")).where(is_named("author"))
+    cites = leading.select("author", F.explode("references").alias("cited_id")).groupBy("author", "cited_id").agg(F.count("*").alias("n"))
+    owners = leading.select(F.col("recid").alias("cited_id"), F.col("author").alias("cited")).distinct()
+    pairs = cites.join(owners, "cited_id").groupBy(F.least("author", "cited").alias("a"), F.greatest("author", "cited").alias("b")).agg(
+        F.coalesce(F.sum(F.when(F.col("author") <= F.col("cited"), F.col("n"))), F.lit(0)).alias("a_cites"),
+        F.coalesce(F.sum(F.when(F.col("author") >= F.col("cited"), F.col("n"))), F.lit(0)).alias("b_cites"),
+    )
+
+    def direction(*columns: str) -> Column:
+        names = ("citing_author", "cited_author", "n_citations", "n_returned")
+        return F.struct(*[F.col(c).alias(name) for c, name in zip(columns, names, strict=True)])
+
+    there, back = direction("a", "b", "a_cites", "b_cites"), direction("b", "a", "b_cites", "a_cites")
+    both = F.when(F.col("a") == F.col("b"), F.array(there)).otherwise(F.array(there, back))
+    return pairs.select(F.inline(both)).where("n_citations > 0")

@@ -18,6 +18,7 @@ REPORTS = {
     "author_self_citations": impact.AUTHOR_SELF_CITATIONS_SQL,
     "author_normalized_impact": impact.AUTHOR_NORMALIZED_IMPACT_SQL,
     "h_index_by_year_of_citation": impact.H_INDEX_BY_YEAR_OF_CITATION_SQL,
+    "author_citation_network": impact.AUTHOR_CITATION_NETWORK_SQL,
 }
 
 

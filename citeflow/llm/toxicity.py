@@ -4,7 +4,8 @@ Many weak voters look at a text: lexicons of words and word beginnings that
 abusive texts share, a seed lexicon, and patterns of shouting.  A generative
 label model estimates, by expectation maximisation, how often each voter fires
 on toxic and on clean texts and how far voters repeat each other, and turns
-their votes into the probability that a text is toxic.  A linear classifier is
+their votes into the probability that a text is toxic.  Curators' labels only
+teach the lexicons; they are no votes, so a wrong label can be outvoted.  A linear classifier is
 then trained on these probabilities, over all words and word beginnings, and
 scores every document.
 
@@ -35,6 +36,8 @@ LEAST_DOCUMENTS = 4
 #: Standard errors by which a feature's log odds must differ from zero to be an input of the classifier.
 LEAST_EVIDENCE = 4.0
 LEXICONS_PER_FAMILY = 4
+#: Voters that must fire on a text for the label model to start from it as toxic.
+LEAST_VOTERS = 2
 
 #: English insults that need no learning.
 SEED_LEXICON = frozenset({"idiot", "stupid", "moron", "scum", "loser", "trash", "pathetic", "worthless", "disgusting", "clown", "dumb", "filthy", "garbage", "fool", "imbecile"})
@@ -95,6 +98,11 @@ def fit_label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 15) -> L
     return model
 
 
+def first_guess(votes: np.ndarray) -> np.ndarray:
+    """Starting probabilities: a text is likely toxic when several voters fire."""
+    return 0.05 + 0.9 * (votes.sum(axis=1) >= LEAST_VOTERS)
+
+
 class Voters:
     """Lexicon and pattern voters, with lexicons learned from labelled texts."""
 
@@ -111,13 +119,13 @@ class Voters:
                 self.lexicon[feature] = family * LEXICONS_PER_FAMILY + crc32(feature.encode()) % LEXICONS_PER_FAMILY
         self.n_lexicons = (len(PREFIX_LENGTHS) + 1) * LEXICONS_PER_FAMILY
 
-    def votes(self, text: str, features: tuple[str, ...], label: int) -> np.ndarray:
-        """Which voters fire; the curators' label is one voter among them."""
-        row = np.zeros(self.n_lexicons + 3)
+    def votes(self, text: str, features: tuple[str, ...]) -> np.ndarray:
+        """Which voters fire.  The text's own label has no say."""
+        row = np.zeros(self.n_lexicons + 2)
         for feature in features:
             if feature in self.lexicon:
                 row[self.lexicon[feature]] = 1
-        row[-3:] = not SEED_LEXICON.isdisjoint(features), SHOUTING.search(text) is not None, label
+        row[-2:] = not SEED_LEXICON.isdisjoint(features), SHOUTING.search(text) is not None
         return row
 
 
@@ -180,21 +188,27 @@ def train_model(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     known = Memo(word_features)
     features = [text_features(text, known) for text in texts]
     voters = Voters(features, labels)
-    votes = np.array([voters.votes(*row) for row in zip(texts, features, labels, strict=True)])
-    posterior = fit_label_model(votes, 0.05 + 0.9 * labels).posterior(votes)
+    votes = np.array([voters.votes(*row) for row in zip(texts, features, strict=True)])
+    posterior = fit_label_model(votes, first_guess(votes)).posterior(votes)
     return ToxicityModel(*train_linear(features, posterior))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
-    """Up to `limit` labelled training texts, chosen by the hash of their ids."""
+    """Up to `limit` labelled training texts, chosen by the hash of their ids.
+
+    An id that several rows share gives one text, the smallest, and the larger
+    label, so no more than `limit` texts are ever collected.
+    """
     chosen = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out_column())
-        .select("doc_id", "toxic")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
     # At most `limit` rows of two numbers, so every task can hold them.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "toxic", "text").collect()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    rows = texts.orderBy("doc_id").collect()
     return [row["text"] or "" for row in rows], np.array([row["toxic"] for row in rows], dtype=np.int64)
 
 

@@ -16,15 +16,18 @@ from citeflow.schema import RECORD_FIELDS, RECORD_SCHEMA
 from citeflow.session import fresh_path
 from citeflow.sinks.changelog import ChangeLog
 from citeflow.sources.landed import read_landed
+from citeflow.sources.tables import RECORD_MESSAGES, is_folder, table_path
 from citeflow.streaming import live
 from citeflow.streaming.landing import land_topic_hourly as land
 from citeflow.streaming.sources import file_messages
 
-MESSAGES_FILE = "record_messages.parquet"
-
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return file_messages(spark, folder, glob=MESSAGES_FILE)
+    """The message table as a stream, be it one file or a folder of part files."""
+    table = table_path(folder, RECORD_MESSAGES)
+    if is_folder(spark, table):
+        return file_messages(spark, table)
+    return file_messages(spark, folder, glob=f"{RECORD_MESSAGES}.parquet")
 
 
 def _current(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Bulk lookups against per-request Python answers."""
 
 import json
+import random
 import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
 
+from citeflow.operators import lookups
 from citeflow.plans import stores
 
 
@@ -47,6 +49,18 @@ def test_spelling_suggestions_match_brute_force(spark, folder):
     assert got == want
 
 
+def test_name_pieces_are_joined_by_shuffle_and_find_every_edit(spark):
+    draw = random.Random(5)
+    stored = ["".join(draw.choices("ab", k=n)) for n in range(1, 13) for _ in range(3)]  # made up, much alike
+    asked = ["".join(draw.choices("abc", k=draw.randint(1, 14))) for _ in range(150)]
+    requests, names = (spark.createDataFrame([(v,) for v in sorted(set(x))], "author string") for x in (asked, stored))
+    found = lookups.spelling_suggestions(requests, names)
+    want = {a: min((levenshtein(a, s), s) for s in stored) for a in set(asked) - set(stored)}
+    assert {r.requested: (r.distance, r.suggestion) for r in found.collect()} == {a: b if b[0] <= 3 else (None, None) for a, b in want.items()}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert any("pieces" in line and "SortMergeJoin" in line for line in plan.splitlines())
+
+
 def test_name_resolution_matches_brute_force(spark, folder):
     def key(s):
         return " ".join(unicodedata.normalize("NFC", unicodedata.normalize("NFC", s).casefold()).split())

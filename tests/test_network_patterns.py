@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citeflow.operators import bursts, cohesion, disruption
+from citeflow.operators import bursts, cohesion, disruption, related
 from citeflow.operators.records import drop_incomplete
 from citeflow.plans import feed, impact, network
 from citeflow.sources.messages import complete_records
@@ -182,3 +182,8 @@ def test_requests_see_the_records_that_had_arrived(spark, folder):
         want.append((request["request_id"], request["author"], h_of([cited[c] for c in own.get(request["author"], ())])))
     assert got == sorted(want, key=json.dumps)
     assert any(h for _, _, h in want)
+
+
+def test_pairs_of_cited_ids_are_never_broadcast(spark, golden):
+    plan = related.related_publications(golden.dropna())._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" not in plan and plan.count("SortMergeJoin") == 2

@@ -10,9 +10,9 @@ from citeflow.operators import citations as C
 from citeflow.operators import collaboration as K
 from citeflow.operators import lookups as L
 from citeflow.operators import records as R
-from citeflow.schema import AUTHOR_PUBLICATION_SCHEMA
+from citeflow.schema import AUTHOR_PUBLICATION_SCHEMA, RECORD_SCHEMA
 from citeflow.sinks.tables import upsert_rows
-from tests.conftest import rows
+from tests.conftest import record, rows
 
 ADA, BO, CY, DI, TEAM = "Ada, A.", "Bo, B.", "Cy, C.", "Di, D.", "Team__X"
 
@@ -152,3 +152,12 @@ def test_ascending_curve_and_outgoing_profiles(spark, pubs, author_pubs):
     assert inc.collaborators == [BO]
     with pytest.raises(ValueError):
         L.author_profiles(requests, h_store, store, collabs, "sideways")
+
+
+def test_authors_are_credited_without_holding_all_credits(spark):
+    copies = [record(1, ["A"], ["B", None], [], "1990"), record(1, ["A"], ["B", None], [], "1990"),
+              record(1, ["A", "A"], ["C", ""], [1, 1], "1995"), record(1, ["B"], [], [2], "n.d.")]
+    credited = C.author_publications_from(spark.createDataFrame(copies, RECORD_SCHEMA))
+    assert rows(credited) == [("A", 1, 2, 1995), ("B", 1, 2, 1990), ("C", 1, 2, 1995)]
+    plan = credited._jdf.queryExecution().sparkPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "author#" in line.split("functions=")[0]]

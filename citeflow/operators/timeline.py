@@ -22,6 +22,9 @@ from citeflow.functions.scalar import is_named, merge_authors, publication_year
 from citeflow.operators.citations import h_index
 from citeflow.session import durable
 
+#: How many (author, publication, level) rows one task sorts on average.
+LEVELS_PER_TASK = 500_000
+
 
 def citations_through_years(dated: DataFrame) -> DataFrame:
     """(cited_id, year, n, upto): citations made in each year, and by its end."""
@@ -46,29 +49,20 @@ def h_index_steps(credited: DataFrame, running: DataFrame) -> DataFrame:
     final_h = h_index(credit).withColumnRenamed("h_index", "final_h")
     credit = durable(credit.join(final_h, "author"))
 
-    # The year each cited id reaches each citation level k, for k up to the
-    # largest final h among its authors.
-    cap = credit.groupBy("cited_id").agg(F.max("final_h").alias("cap"))
-    levels = (
-        running.join(cap, "cited_id")
-        .withColumn("lo", F.col("upto") - F.col("n") + 1)
-        .withColumn("hi", F.least(F.col("upto"), F.col("cap")))
-        .where(F.col("lo") <= F.col("hi"))
-        .select("cited_id", F.explode(F.sequence("lo", "hi")).alias("k"), F.col("year").alias("reached"))
-    )
-    qualifying = (
-        credit.join(levels, "cited_id")
-        .where(F.col("k") <= F.col("final_h"))
-        .select("author", "k", F.greatest("first_year", "reached").alias("year"))
+    # Each cited id's years, in each of which it reached the citation levels lo to hi.
+    # Levels are unnested per author after the join, so only one row per id is sorted for it.
+    years = running.groupBy("cited_id").agg(
+        F.collect_list(F.struct("year", (F.col("upto") - F.col("n") + 1).alias("lo"), F.col("upto").alias("hi"))).alias("years")
     )
-    hist = qualifying.groupBy("author", "k", "year").agg(F.count("*").alias("n"))
-    upto = Window.partitionBy("author", "k").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
-    reach = (
-        hist.withColumn("have", F.sum("n").over(upto))
-        .where(F.col("have") >= F.col("k"))
-        .groupBy("author", "k")
-        .agg(F.min("year").alias("year"))
+    reached = credit.join(years, "cited_id").select("author", "first_year", "final_h", F.inline("years")).where(F.col("lo") <= F.col("final_h"))
+    qualifying = reached.select(
+        "author", F.explode(F.sequence("lo", F.least("hi", "final_h"))).alias("k"), F.greatest("first_year", "year").alias("year")
     )
+    # As many tasks as these rows need, so that none sorts more of them when the corpus grows.
+    n_levels = credit.agg(F.sum(F.least("num_cited", "final_h"))).first()[0] or 0
+    dealt = qualifying.repartition(n_levels // LEVELS_PER_TASK + 1, "author", "k")
+    earliest = Window.partitionBy("author", "k").orderBy("year")
+    reach = dealt.withColumn("place", F.row_number().over(earliest)).where(F.col("place") == F.col("k"))
     return reach.groupBy("author", "year").agg(F.max("k").cast("long").alias("h_index"))
 
 

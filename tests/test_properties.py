@@ -1,11 +1,14 @@
 """Laws of the h-index and of ranking, and the name matcher's guarantees."""
 
+import re
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from citeflow.operators import citations as C
 from citeflow.operators import names as N
+from citeflow.operators import timeline
 from citeflow.operators.ranking import rank_within
 from citeflow.plans import people
 from tests.conftest import rows
@@ -109,3 +112,13 @@ def test_a_short_name_joins_one_person_only(spark):
     assert len(found) == len(names)
     assert found["Lee, J."] == found["Lee, Jane"] == found["LEE, JANE"] == found["Jane Lee"] == "Lee, J."
     assert found["Lee, John"] == "Lee, John" and found["Kim, J."] == "Kim, J."
+
+
+def test_timeline_takes_more_tasks_for_more_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(timeline, "LEVELS_PER_TASK", 3)
+    credited = spark.createDataFrame([("Ada, A.", c, 0) for c in (1, 2, 3)], "author string, cited_id long, first_year int")
+    running = spark.createDataFrame([(c, 1990 + c, 3, 3) for c in (1, 2, 3)], "cited_id long, year int, n long, upto long")
+    steps = timeline.h_index_steps(credited, running)
+    assert sorted(map(tuple, steps.collect())) == [("Ada, A.", 1991, 1), ("Ada, A.", 1992, 2), ("Ada, A.", 1993, 3)]
+    steps.explain()
+    assert re.search(r"hashpartitioning\(author#\d+, k#\d+L?, 4\), REPARTITION_BY_NUM", capsys.readouterr().out)

@@ -23,17 +23,28 @@ def collaboration_strength_by_year(pubs: DataFrame) -> DataFrame:
     return named.groupBy("author", "collaborator", "pub_year").agg(F.count("*").alias("num_collab"))
 
 
-def author_self_citations(pubs: DataFrame) -> DataFrame:
-    """Citations and h-index of each author, in total and without records the author wrote."""
-    credited = durable(author_publications_from(pubs).select("author", "cited_id", "num_cited"))
-    cited_names = credited.groupBy("cited_id").agg(F.collect_list("author").alias("cited_names"))  # one publication's authors
+def own_citations(pubs: DataFrame, credited: DataFrame) -> DataFrame:
+    """(author, cited_id, own): how often records that list the author cite a publication credited to them.
+
+    A much-cited publication meets all records that cite it.  Spark splits them
+    over tasks only where the join reads plain shuffled rows and what follows
+    is shuffled anew, hence the written names and the repartition.
+    """
+    cited_names = durable(credited.groupBy("cited_id").agg(F.collect_list("author").alias("cited_names")))  # one publication's authors
     citing = pubs.select(F.explode("references").alias("cited_id"), merge_authors().alias("citing_names"))
-    own = (
+    return (
         citing.join(cited_names, "cited_id")
         .select("cited_id", F.explode(F.array_intersect("citing_names", "cited_names")).alias("author"))
+        .repartition("author", "cited_id")
         .groupBy("author", "cited_id")
         .agg(F.count("*").alias("own"))
     )
+
+
+def author_self_citations(pubs: DataFrame) -> DataFrame:
+    """Citations and h-index of each author, in total and without records the author wrote."""
+    credited = durable(author_publications_from(pubs).select("author", "cited_id", "num_cited"))
+    own = own_citations(pubs, credited)
     both = durable(credited.join(own, ["author", "cited_id"], "left").withColumn("own", F.coalesce("own", F.lit(0))))
     independent = author_stats(both.withColumn("others", F.col("num_cited") - F.col("own")), "others")
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from citeflow.operators.feed import lead_author_lists
 from citeflow.operators.graph import connected_components, undirected_edges
+from citeflow.operators.impact import own_citations
 from citeflow.operators.lookups import spelling_suggestions
 from citeflow.operators.sketches import theta_distinct_per_group
 from citeflow.plans import impact
@@ -93,3 +94,26 @@ def test_suggestions_for_long_and_short_names(spark):
     found = {r["requested"]: (r["suggestion"], r["distance"]) for r in spelling_suggestions(asked, stored).collect()}
     assert found["Adda"] == ("Ada", 1) and found["B"] == ("Bo", 1) and found["Quentin Zacharias"] == (None, None)
     assert found["x" + long[1:-9] + long[-7:]][0] == long
+
+
+def test_citations_of_a_much_cited_publication_are_split_over_tasks(spark, capsys):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        # Made-up records: all cite publication 1, and each has an author of its own besides Ada.
+        pubs = spark.range(2, 20_002, 1, 8).selectExpr("array(1L, id) AS references", "array('Ada, A.') AS authors", "array(string(id)) AS co_authors")
+        credited = spark.range(1, 3).selectExpr("'Ada, A.' AS author", "id AS cited_id")
+        own = own_citations(pubs, credited)
+        assert sorted(map(tuple, own.collect())) == [("Ada, A.", 1, 20_000), ("Ada, A.", 2, 1)]
+        own.explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "skew=true" in capsys.readouterr().out

@@ -36,8 +36,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     Nodes without out-edges spread their rank evenly over all nodes, so the
     ranks stay a probability distribution.  Edges carry their share weight
     1/out(src) and are hash-partitioned by source once; ranks stay
-    partitioned by id, so a round joins them without moving the edges and
-    shuffles only the partial in-flow sums per destination.
+    partitioned by id, so a round moves neither and shuffles only the partial
+    in-flow sums per destination.  All nodes without in-edges have one and the
+    same rank, so what they pass on is summed once, as a weight per destination.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -45,36 +46,39 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     if n_nodes == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
     out_degree = edges.groupBy("src").agg(F.count("*").alias("out"))
-    # Cached rather than checkpointed: a cached frame keeps its partitioning,
-    # and the edge list's lineage is one scan, cheap to rebuild if lost.
-    weighted = (
+    weighted = durable(
         edges.select("src", "dst").join(out_degree, "src")
         .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-        .repartition(parts, "src")
-        .persist()
+        .repartition(parts, "src"),
+        keep_partitioning=True,
     )
-    ranks = (
-        nodes.join(out_degree, nodes["id"] == out_degree["src"], "left")
-        .select("id", (F.coalesce("out", F.lit(0)) == 0).alias("sink"), F.lit(1.0 / n_nodes).alias("rank"))
-        .repartition(parts, "id")
-        .persist()
+    targets = edges.select(F.col("dst").alias("src")).distinct()
+    moving = durable(weighted.join(targets.repartition(parts, "src"), "src", "left_semi"), keep_partitioning=True)
+    fixed = weighted.join(targets, "src", "left_anti").groupBy(F.col("dst").alias("id")).agg(F.sum("w").alias("fixed"))
+    ranks = durable(
+        nodes.join(out_degree.withColumnRenamed("src", "id"), "id", "left").join(fixed, "id", "left")
+        .select("id", (F.coalesce("out", F.lit(0)) == 0).alias("sink"), F.coalesce("fixed", F.lit(0.0)).alias("fixed"), F.lit(1.0 / n_nodes).alias("rank"))
+        .repartition(parts, "id"),
+        keep_partitioning=True,
     )
-    first_ranks = ranks
     dangling = ranks.where("sink").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    without_citations = 1.0 / n_nodes  # the rank of every node without in-edges
     state = RoundState()
     while True:  # every round shrinks the error by the damping factor
         flow = (
-            weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+            moving.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
         base = (1 - damping) / n_nodes + damping * dangling / n_nodes
+        inflow = F.coalesce("inflow", F.lit(0.0)) + F.col("fixed") * without_citations
         updated = state.keep(
             ranks.join(flow, ranks["id"] == flow["dst"], "left").select(
-                "id", "sink",
-                (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+                "id", "sink", "fixed",
+                (F.lit(base) + F.lit(damping) * inflow).alias("rank"),
                 F.col("rank").alias("previous"),
-            )
+            ),
+            keep_partitioning=True,
         )
         # One pass gives both the convergence test and the next round's
         # rank held by nodes without out-edges.
@@ -82,10 +86,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
             F.max(F.abs(F.col("rank") - F.col("previous"))),
             F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0)),
         ).first()
-        ranks = updated.select("id", "sink", "rank")
+        ranks = updated.select("id", "sink", "fixed", "rank")
+        without_citations = base
         if change < tolerance:
-            weighted.unpersist()
-            first_ranks.unpersist()
             return ranks.select("id", "rank")
 
 

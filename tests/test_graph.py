@@ -9,6 +9,7 @@ from citeflow.operators import graph as G
 from citeflow.operators.collaboration import collaboration_pairs
 from citeflow.operators.records import drop_incomplete
 from citeflow.plans import network
+from citeflow.session import durable
 
 
 @pytest.fixture(scope="module")
@@ -167,3 +168,10 @@ def test_empty_corpus_gives_empty_results(spark):
     for report in (network.citation_pagerank, network.collaboration_components, network.collaboration_distance,
                    network.citation_reach, network.approx_top_cited):
         assert report(spark, folder).count() == 0
+
+
+def test_rows_written_with_their_partitioning_are_not_moved_again(spark, capsys):
+    kept = durable(spark.range(100).repartition(4, "id"), keep_partitioning=True)
+    kept.groupBy("id").count().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"

@@ -114,6 +114,12 @@ def test_a_short_name_joins_one_person_only(spark):
     assert found["Lee, John"] == "Lee, John" and found["Kim, J."] == "Kim, J."
 
 
+def test_author_figures_need_no_table_of_authors_beside_the_sorted_histogram(spark, capsys):
+    C.author_stats(spark.createDataFrame([("Ada, A.", 1, 3)], "author string, cited_id long, num_cited long")).explain()
+    plan = capsys.readouterr().out  # the last step comes first
+    assert "Aggregate" not in plan[: plan.rindex("Window")]
+
+
 def test_timeline_takes_more_tasks_for_more_rows(spark, monkeypatch, capsys):
     monkeypatch.setattr(timeline, "LEVELS_PER_TASK", 3)
     credited = spark.createDataFrame([("Ada, A.", c, 0) for c in (1, 2, 3)], "author string, cited_id long, first_year int")

@@ -161,3 +161,11 @@ def test_authors_are_credited_without_holding_all_credits(spark):
     assert rows(credited) == [("A", 1, 2, 1995), ("B", 1, 2, 1990), ("C", 1, 2, 1995)]
     plan = credited._jdf.queryExecution().sparkPlan().toString()
     assert not [line for line in plan.splitlines() if "Aggregate" in line and "author#" in line.split("functions=")[0]]
+
+
+def test_author_lists_are_gathered_for_repeated_records_only(spark):
+    copies = [record(1, [ADA], [BO, BO], [1, 1], "2001")] * 3 + [record(1, [ADA], [""], [], "2003"), record(2, [CY], [None], [2], "n.d.")]
+    credited = C.author_publications_from(spark.createDataFrame(copies, RECORD_SCHEMA))
+    assert rows(credited) == [(ADA, 1, 6, 2003), (BO, 1, 6, 2001), (CY, 2, 1, None)]
+    single = credited._jdf.queryExecution().optimizedPlan().children().apply(0)
+    assert "collect_set" not in single.toString()

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeflow.operators import bursts, cohesion, disruption, related
+from citeflow.operators.citations import h_index
 from citeflow.operators.records import drop_incomplete
 from citeflow.plans import feed, impact, network
 from citeflow.sources.messages import complete_records
@@ -187,3 +188,24 @@ def test_requests_see_the_records_that_had_arrived(spark, folder):
 def test_pairs_of_cited_ids_are_never_broadcast(spark, golden):
     plan = related.related_publications(golden.dropna())._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" not in plan and plan.count("SortMergeJoin") == 2
+
+
+def test_rounds_of_cores_move_no_links(spark, monkeypatch, capsys):
+    seen = []
+
+    def watched(around):
+        around.explain()
+        seen.append(capsys.readouterr().out)
+        return h_index(around)
+
+    monkeypatch.setattr(cohesion, "h_index", watched)
+    links = [("a", "b"), ("b", "c"), ("a", "c"), ("c", "d")]
+    edges = spark.createDataFrame(links + [(v, u) for u, v in links], "u string, v string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = cohesion.collaboration_cores(edges.select(edges["u"].alias("name")).distinct(), edges)
+        assert sorted(map(tuple, found.collect())) == [("a", 2, 2), ("b", 2, 2), ("c", 3, 2), ("d", 1, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert seen and not [plan for plan in seen if "Exchange" in plan]

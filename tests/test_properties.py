@@ -2,10 +2,12 @@
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from citeflow import session
 from citeflow.operators import citations as C
 from citeflow.operators import names as N
 from citeflow.operators import timeline
@@ -128,3 +130,24 @@ def test_timeline_takes_more_tasks_for_more_rows(spark, monkeypatch, capsys):
     assert sorted(map(tuple, steps.collect())) == [("Ada, A.", 1991, 1), ("Ada, A.", 1992, 2), ("Ada, A.", 1993, 3)]
     steps.explain()
     assert re.search(r"hashpartitioning\(author#\d+, k#\d+L?, 4\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
+@pytest.fixture
+def few_rows_per_task(monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+
+
+def test_author_figures_take_more_tasks_for_more_rows(spark, few_rows_per_task, capsys):
+    """Made-up records: three of them are cited and credit two names each."""
+    pubs = spark.createDataFrame(
+        [(r, ["Ada, A."], ["Bo, B."], [1, 2, 3], "1999") for r in (1, 2, 3, 4)],
+        "recid long, authors array<string>, co_authors array<string>, references array<long>, creation_date string",
+    )
+    credited, n_rows = C.sized_author_publications(pubs)
+    assert n_rows == credited.count() == 6
+    h = C.h_index(credited, n_rows=n_rows)
+    assert dict(rows(h)) == {"Ada, A.": 3, "Bo, B.": 3}
+    h.explain()
+    plan = capsys.readouterr().out
+    for keys in (r"cited_id#\d+L", r"author#\d+, k#\d+L", r"author#\d+"):
+        assert re.search(rf"hashpartitioning\({keys}, 7\), REPARTITION_BY_NUM", plan)

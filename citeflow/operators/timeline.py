@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.scalar import is_named, merge_authors, publication_year
 from citeflow.operators.citations import h_index
-from citeflow.session import durable
+from citeflow.session import durable, tasks_for
 
 #: How many (author, publication, level) rows one task sorts on average.
 LEVELS_PER_TASK = 500_000
@@ -28,11 +28,14 @@ LEVELS_PER_TASK = 500_000
 
 def citations_through_years(dated: DataFrame) -> DataFrame:
     """(cited_id, year, n, upto): citations made in each year, and by its end."""
+    tasks = tasks_for(dated.agg(F.sum(F.size("references"))).first()[0])
     per_year = (
         dated.select(F.explode("references").alias("cited_id"), "year")
         .where(F.col("cited_id").isNotNull())
+        .repartition(tasks, "cited_id", "year")
         .groupBy("cited_id", "year")
         .agg(F.count("*").alias("n"))
+        .repartition(tasks, "cited_id")
     )
     through = Window.partitionBy("cited_id").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     return durable(per_year.withColumn("upto", F.sum("n").over(through)))
@@ -42,19 +45,22 @@ def h_index_steps(credited: DataFrame, running: DataFrame) -> DataFrame:
     """(author, year, h_index) at every year where an author's h changes.
 
     `credited` has author, cited_id and the first_year in which the
-    publication counts; `running` comes from `citations_through_years`.
+    publication counts; `running` comes from `citations_through_years`.  The rows
+    of `credited` stream past the figures of ids and authors that they look up.
     """
     totals = running.groupBy("cited_id").agg(F.max("upto").alias("num_cited"))
-    credit = durable(credited.join(totals, "cited_id"))
-    final_h = h_index(credit).withColumnRenamed("h_index", "final_h")
-    credit = durable(credit.join(final_h, "author"))
+    credit = durable(credited.join(totals.hint("shuffle_hash"), "cited_id"))
+    n_rows = credit.count()
+    tasks = tasks_for(n_rows)
+    final_h = h_index(credit, n_rows=n_rows).withColumnRenamed("h_index", "final_h")
+    credit = durable(credit.repartition(tasks, "author").join(final_h.hint("shuffle_hash"), "author"))
 
     # Each cited id's years, in each of which it reached the citation levels lo to hi.
     # Levels are unnested per author after the join, so only one row per id is sorted for it.
-    years = running.groupBy("cited_id").agg(
+    years = running.repartition(tasks, "cited_id").groupBy("cited_id").agg(
         F.collect_list(F.struct("year", (F.col("upto") - F.col("n") + 1).alias("lo"), F.col("upto").alias("hi"))).alias("years")
     )
-    reached = credit.join(years, "cited_id").select("author", "first_year", "final_h", F.inline("years")).where(F.col("lo") <= F.col("final_h"))
+    reached = credit.repartition(tasks, "cited_id").join(years.hint("shuffle_hash"), "cited_id").select("author", "first_year", "final_h", F.inline("years")).where(F.col("lo") <= F.col("final_h"))
     qualifying = reached.select(
         "author", F.explode(F.sequence("lo", F.least("hi", "final_h"))).alias("k"), F.greatest("first_year", "year").alias("year")
     )

@@ -151,3 +151,10 @@ def test_author_figures_take_more_tasks_for_more_rows(spark, few_rows_per_task,
     plan = capsys.readouterr().out
     for keys in (r"cited_id#\d+L", r"author#\d+, k#\d+L", r"author#\d+"):
         assert re.search(rf"hashpartitioning\({keys}, 7\), REPARTITION_BY_NUM", plan)
+
+
+def test_citations_through_years_take_more_tasks_for_more_references(spark, few_rows_per_task):
+    dated = spark.createDataFrame([([1, 1, None, 2], 1990), ([1, 2], 1991), ([], 1992)], "references array<long>, year int")
+    running = timeline.citations_through_years(dated)
+    assert sorted(map(tuple, running.collect())) == [(1, 1990, 2, 2), (1, 1991, 1, 3), (2, 1990, 1, 1), (2, 1991, 1, 2)]
+    assert running.rdd.getNumPartitions() == 7

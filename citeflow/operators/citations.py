corpus_refresh_job: read the merged corpus once and total each author once

Symptom: the job scanned the merged corpus three times, all ten columns each time, built every author's publication map twice, and summed and joined all author publications again for its summary.
Evidence: on 278,100 publications and 83,430 messages it read 1,861,185 rows and shuffled 952 MB (1,347 MB read back), with 21 exchanges in its plans.
Fix: the five columns that the steps use are stored once and read from there, maps are stored before they are sorted into their table, and the summary takes its totals from the pass that computes the h-index. Table writes now remove their shuffle files when they end, which makes room for the stored rows.
Effect: at 1 GB of input CPU 1880 -> 1541 s, shuffle 10.33 -> 9.78 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.38 GB, longest task 46 -> 39 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7340 -> 6166 s, shuffle 63.45 -> 59.51 GB, spill 0.00 -> 0.00 GB, read 30.08 -> 14.33 GB, longest task 132 -> 130 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 1867 -> 1310 s, shuffle 10.33 -> 9.78 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.38 GB, longest task 51 -> 38 s, peak JVM execution memory of a task 235 -> 336 MB.

@@ -9,7 +9,7 @@ prolific author never lands whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -152,9 +152,12 @@ def author_stats(author_pubs: DataFrame, count_col: str = "num_cited", n_rows: i
     )
 
 
-def h_index(author_pubs: DataFrame, count_col: str = "num_cited", n_rows: int | None = None) -> DataFrame:
-    """The largest h such that h of an author's publications have >= h citations."""
-    return author_stats(author_pubs, count_col, n_rows).select("author", "h_index")
+def h_index(author_pubs: DataFrame, count_col: str = "num_cited", n_rows: int | None = None, figures: Sequence[str] = ()) -> DataFrame:
+    """The largest h such that h of an author's publications have >= h citations.
+
+    `figures` names other columns of `author_stats` to keep beside it.
+    """
+    return author_stats(author_pubs, count_col, n_rows).select("author", "h_index", *figures)
 
 
 def publication_maps(author_pubs: DataFrame) -> DataFrame:

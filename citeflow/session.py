@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,14 +69,30 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def stored_results(spark: SparkSession, **settings: str) -> Iterator[None]:
+    """For queries that are built inside and write all their rows.
+
+    Nothing needs the shuffle files behind the written rows any more, so they are
+    removed at once: a job of many steps takes the disk space of its largest step only.
+    """
+    settings = {_SHUFFLE_CLEANUP: "true"} | settings
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def durable(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     """Materialise `df` in the shared folder and cut its lineage.
 
     Used where a later step reads the same rows twice and must see exactly
     the same rows both times, or to keep iterative plans short.  Survives the
-    loss of executors, unlike a local checkpoint.  Nothing needs the shuffle
-    files behind the written rows any more, so they are removed at once: a job
-    of many steps takes the disk space of its largest step only.
+    loss of executors, unlike a local checkpoint.
 
     With `keep_partitioning`, later joins and groupings by the key that the rows
     are partitioned by don't move them again.  Adaptive execution, which may
@@ -82,15 +100,8 @@ def durable(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     """
     spark = df.sparkSession
     shared_folder(spark)
-    settings = {_SHUFFLE_CLEANUP: "true"} | ({_ADAPTIVE: "false"} if keep_partitioning else {})
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
+    with stored_results(spark, **({_ADAPTIVE: "false"} if keep_partitioning else {})):
         return df.select("*").checkpoint(eager=True)  # a query is bound to the settings when it is built
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
 
 
 def tasks_for(n_rows: int | None) -> int:

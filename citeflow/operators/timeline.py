h_index_timeline: move neighbouring citation levels together

Symptom: the query shuffled 788 MB for a table of 81 MB, most of it to find the year in which each author's publications reached each citation level.
Evidence: one exchange moved 17.4 million rows (316 MB), one per author, publication and level, each with the author's name. Author credits were moved six more times: twice to find their first year and citations, three times for the h-index, once back to the publications.
Fix: four neighbouring levels travel in one row and are unnested, counted per year and sorted where they arrive. Records move before their authors are unnested, and credits stay partitioned by author while the h-index is taken and looked up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1349 -> 1180 s, shuffle 8.33 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 285 MB; at 6 GB of input CPU 6512 -> 5590 s, shuffle 53.45 -> 30.32 GB, spill 0.00 -> 0.00 GB, read 14.61 -> 14.61 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 436 -> 352 MB; with hot keys, at 1 GB of input CPU 1249 -> 1280 s, shuffle 8.33 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 369 -> 285 MB.

@@ -15,15 +15,18 @@ by citations x years.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeflow.functions.scalar import is_named, merge_authors, publication_year
 from citeflow.operators.citations import h_index
 from citeflow.session import durable, tasks_for
 
-#: How many (author, publication, level) rows one task sorts on average.
-LEVELS_PER_TASK = 500_000
+#: How many (author, publication, level) rows one task counts per year and sorts on average.
+LEVELS_PER_TASK = 150_000
+
+#: How many citation levels of a publication one row carries to its author's tasks.
+LEVELS_PER_ROW = 4
 
 
 def citations_through_years(dated: DataFrame) -> DataFrame:
@@ -50,26 +53,34 @@ def h_index_steps(credited: DataFrame, running: DataFrame) -> DataFrame:
     """
     totals = running.groupBy("cited_id").agg(F.max("upto").alias("num_cited"))
     credit = durable(credited.join(totals.hint("shuffle_hash"), "cited_id"))
-    n_rows = credit.count()
-    tasks = tasks_for(n_rows)
-    final_h = h_index(credit, n_rows=n_rows).withColumnRenamed("h_index", "final_h")
-    credit = durable(credit.repartition(tasks, "author").join(final_h.hint("shuffle_hash"), "author"))
+    tasks = tasks_for(credit.count())
+    # Kept by author, so that neither the h-index nor looking it up moves these rows again.
+    by_author = durable(credit.repartition(tasks, "author"), keep_partitioning=True)
+    final_h = durable(h_index(by_author).withColumnRenamed("h_index", "final_h"), keep_partitioning=True)
+    bounded = by_author.join(final_h.hint("shuffle_hash"), "author").withColumn("top", F.least("num_cited", "final_h").cast("int"))
 
-    # Each cited id's years, in each of which it reached the citation levels lo to hi.
-    # Levels are unnested per author after the join, so only one row per id is sorted for it.
+    # Each cited id's years in order, in each of which it reached the citation levels lo to hi.
     years = running.repartition(tasks, "cited_id").groupBy("cited_id").agg(
-        F.collect_list(F.struct("year", (F.col("upto") - F.col("n") + 1).alias("lo"), F.col("upto").alias("hi"))).alias("years")
+        F.sort_array(F.collect_list(F.struct("year", (F.col("upto") - F.col("n") + 1).alias("lo"), F.col("upto").alias("hi")))).alias("years")
     )
-    reached = credit.repartition(tasks, "cited_id").join(years.hint("shuffle_hash"), "cited_id").select("author", "first_year", "final_h", F.inline("years")).where(F.col("lo") <= F.col("final_h"))
-    qualifying = reached.select(
-        "author", F.explode(F.sequence("lo", F.least("hi", "final_h"))).alias("k"), F.greatest("first_year", "year").alias("year")
+
+    def qualifying(span: Column) -> Column:
+        """The span's year, once for each level up to the top one."""
+        return F.array_repeat(F.greatest("first_year", span["year"]), (F.least(span["hi"], "top") - span["lo"] + 1).cast("int"))
+
+    reached = bounded.select("author", "cited_id", "first_year", "top").repartition(tasks, "cited_id").join(years.hint("shuffle_hash"), "cited_id").select(
+        "author", "top", F.flatten(F.transform(F.filter("years", lambda span: span["lo"] <= F.col("top")), qualifying)).alias("by_level")
     )
-    # As many tasks as these rows need, so that none sorts more of them when the corpus grows.
-    n_levels = credit.agg(F.sum(F.least("num_cited", "final_h"))).first()[0] or 0
-    dealt = qualifying.repartition(n_levels // LEVELS_PER_TASK + 1, "author", "k")
-    earliest = Window.partitionBy("author", "k").orderBy("year")
-    reach = dealt.withColumn("place", F.row_number().over(earliest)).where(F.col("place") == F.col("k"))
-    return reach.groupBy("author", "year").agg(F.max("k").cast("long").alias("h_index"))
+    # Neighbouring levels k, k + 1, ... of a publication travel in one row.
+    grouped = reached.select("author", "by_level", F.explode(F.sequence(F.lit(1), "top", F.lit(LEVELS_PER_ROW))).alias("k"))
+    # As many tasks as there are levels for, so that none holds more of them when the corpus grows.
+    n_levels = bounded.agg(F.sum("top")).first()[0] or 0
+    dealt = grouped.select("author", "k", F.slice("by_level", F.col("k"), LEVELS_PER_ROW).alias("years")).repartition(n_levels // LEVELS_PER_TASK + 1, "author", "k")
+    per_year = dealt.select("author", "k", F.posexplode("years").alias("above", "year")).groupBy("author", "k", "above", "year").agg(F.count("*").alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("author", "k", "above").orderBy("year").rowsBetween(Window.unboundedPreceding, 0))
+    level = F.col("k") + F.col("above")
+    reach = per_year.withColumn("so_far", so_far).where((F.col("so_far") >= level) & (F.col("so_far") - F.col("n") < level))
+    return reach.groupBy("author", "year").agg(F.max(level).cast("long").alias("h_index"))
 
 
 def h_index_timeline(pubs: DataFrame) -> DataFrame:
@@ -78,10 +89,15 @@ def h_index_timeline(pubs: DataFrame) -> DataFrame:
         "recid", "references", merge_authors().alias("all_authors"),
         publication_year("creation_date").alias("year"),
     ).where(F.col("year").isNotNull())
+    # Records move whole, before their authors are unnested: once by id serves the first years and the join after them.
+    earliest = Window.partitionBy("cited_id", "author").orderBy("year")
     credited = (
-        dated.select(F.col("recid").alias("cited_id"), "year", F.explode("all_authors").alias("author"))
+        dated.select(F.col("recid").alias("cited_id"), "year", "all_authors")
+        .repartition("cited_id")
+        .select("cited_id", "year", F.explode("all_authors").alias("author"))
         .where(is_named("author"))
-        .groupBy("author", "cited_id")
-        .agg(F.min("year").alias("first_year"))
+        .withColumn("place", F.row_number().over(earliest))
+        .where("place = 1")
+        .select("author", "cited_id", F.col("year").alias("first_year"))
     )
     return h_index_steps(credited, citations_through_years(dated))

@@ -132,6 +132,28 @@ def test_timeline_takes_more_tasks_for_more_rows(spark, monkeypatch, capsys):
     assert re.search(r"hashpartitioning\(author#\d+, k#\d+L?, 4\), REPARTITION_BY_NUM", capsys.readouterr().out)
 
 
+def test_timeline_follows_its_definition_and_moves_levels_together(spark, capsys):
+    """Made-up records: repeated ids and references, blank names, a record without a year, and h-indexes up to 8."""
+    names = ["Ada, A.", "Bo, B.", "", None]
+    pubs = [(i % 14, [names[0]], [names[i % 4], names[i % 3]], [r for r in range(12) if (i + r) % 4] + [None, i % 5], f"{1990 + i % 9}" if i % 11 else "n.d.") for i in range(40)]
+    df = spark.createDataFrame(pubs, "recid long, authors array<string>, co_authors array<string>, references array<long>, creation_date string")
+    dated = [(recid, {*lead, *others} - {"", None}, references, int(date)) for recid, lead, others, references, date in pubs if date != "n.d."]
+    wanted, before = [], {}
+    for until in range(1990, 1999):
+        known = [r for r in dated if r[3] <= until]
+        for name in names[:2]:
+            h = brute_h([sum(r[2].count(c) for r in known) for c in {r[0] for r in known if name in r[1]}])
+            if h != before.get(name, 0):
+                wanted.append((name, until, h))
+            before[name] = h
+    assert max(before.values()) > 2 * timeline.LEVELS_PER_ROW - 1
+    steps = timeline.h_index_timeline(df)
+    assert rows(steps, "author", "year", "h_index") == sorted(wanted)
+    steps.explain()
+    plan = capsys.readouterr().out  # the last step comes first
+    assert "posexplode(years" in plan[: plan.index("REPARTITION_BY_NUM")]
+
+
 @pytest.fixture
 def few_rows_per_task(monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 1)

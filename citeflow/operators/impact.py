h_index_by_year_of_citation: scan the records once

Symptom: the query scanned the publication table four times. Each scan read all ten columns, long abstracts too, to tell which records are complete.
Evidence: 1,112,400 rows read for a table of 278,100. Two scans served the author credits, and two the citations of each year.
Fix: the five columns that the steps use are stored once, and all steps read those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1556 -> 1504 s, shuffle 8.63 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 0.81 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8157 -> 7415 s, shuffle 55.86 -> 38.95 GB, spill 0.00 -> 0.00 GB, read 19.48 -> 4.87 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 1627 -> 1474 s, shuffle 8.63 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 0.81 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -68,6 +68,7 @@ def author_normalized_impact(pubs: DataFrame) -> DataFrame:
 
 def h_index_by_year_of_citation(pubs: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Every author's h-index at the end of each year, counting only citations made by then."""
+    pubs = durable(pubs.select("recid", "authors", "co_authors", "references", "creation_date"))  # several steps read them
     credited = durable(author_publications_from(pubs).select("author", "cited_id"))
     running = citations_through_years(pubs.select("references", publication_year("creation_date").alias("year")).where("year is not null"))
     steps = h_index_steps(credited.withColumn("first_year", F.lit(0)), running)

@@ -6,13 +6,16 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from citeflow.operators import impact as operators
 from citeflow.operators.feed import lead_author_lists
 from citeflow.operators.graph import connected_components, undirected_edges
 from citeflow.operators.impact import own_citations
 from citeflow.operators.lookups import spelling_suggestions
+from citeflow.operators.records import drop_incomplete
 from citeflow.operators.sketches import theta_distinct_per_group
 from citeflow.plans import impact
 from citeflow.sources.messages import malformed_messages, read_publication_messages
+from tests.conftest import rows
 
 REPORTS = {
     "collaboration_strength_by_year": impact.COLLABORATION_STRENGTH_BY_YEAR_SQL,
@@ -117,3 +120,15 @@ def test_citations_of_a_much_cited_publication_are_split_over_tasks(spark, capsy
         for name, value in before.items():
             spark.conf.set(name, value)
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_h_index_by_year_reads_its_records_once(golden, tmp_path, monkeypatch):
+    golden.write.parquet(f"{tmp_path}/records")
+    files = []
+    for step in ("author_publications_from", "citations_through_years"):
+        original = getattr(operators, step)
+        monkeypatch.setattr(operators, step, lambda records, original=original: files.append(records.inputFiles()) or original(records))
+    records = drop_incomplete(golden.sparkSession.read.parquet(f"{tmp_path}/records"))
+    grown = operators.h_index_by_year_of_citation(records, 1989, 1990).where("author = 'Ada, A.'")
+    assert files == [[], []]  # kept rows, no table to read again
+    assert rows(grown, "year", "h_index") == [(1989, 1), (1990, 2)]
